@@ -82,3 +82,16 @@ def normal_cdf(z: Column) -> Column:
     poly = t * (F.lit(b1) + t * (F.lit(b2) + t * (F.lit(b3) + t * (F.lit(b4) + t * F.lit(b5)))))
     upper = F.exp(-x * x / F.lit(2.0)) / F.lit(math.sqrt(2.0 * math.pi)) * poly
     return F.when(z >= 0, F.lit(1.0) - upper).otherwise(upper)
+
+
+def date_features(df, date_col: str = "became_member_on"):
+    """Add days since 1970, day of month, weekday (Monday 0 to Sunday 6), year and month of a DATE column."""
+    d = F.col(date_col)
+    return df.select(
+        "*",
+        epoch_days(d).alias("member_epoch_days"),
+        F.dayofmonth(d).cast("int").alias("member_day"),
+        F.weekday(d).cast("int").alias("member_weekday"),
+        F.year(d).cast("int").alias("member_year"),
+        F.month(d).cast("int").alias("member_month"),
+    )
