@@ -99,3 +99,4 @@ def tuples_of(outcomes: DataFrame, condition=None, features: tuple[str, ...] = S
     """Distinct complete demographic tuples of the outcome rows meeting ``condition``."""
     rows = outcomes if condition is None else outcomes.filter(condition)
     return rows.select(*features).na.drop().distinct()
+
