@@ -27,15 +27,24 @@ class _HasState(Params):
         return json.loads(self.getOrDefault(self.state))
 
 
-class SortedVocabularyEncoder(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
+class _HasUnseen(Params):
+    unseen = Param(Params._dummy(), "unseen", "what an unseen value becomes: 'error' or 'keep'",
+                   typeConverter=TypeConverters.toString)
+
+
+class SortedVocabularyEncoder(Estimator, HasInputCols, HasOutputCols, _HasUnseen, DefaultParamsReadable,
+                              DefaultParamsWritable):
     """Codes each value by its 0-based position in the sorted distinct non-null values of the fitted rows.
 
-    Nulls stay null. A value that was not seen in fitting makes the job fail instead of guessing a code.
+    Nulls stay null. By default a value that was not seen in fitting makes the job fail instead of guessing a
+    code; with ``unseen='keep'`` unseen values and nulls get one extra code after the last, for models that
+    need a number in every row.
     """
 
     @keyword_only
-    def __init__(self, *, inputCols=None, outputCols=None):
+    def __init__(self, *, inputCols=None, outputCols=None, unseen="error"):
         super().__init__()
+        self._setDefault(unseen="error")
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "SortedVocabularyEncoderModel":
@@ -47,15 +56,16 @@ class SortedVocabularyEncoder(Estimator, HasInputCols, HasOutputCols, DefaultPar
         row = df.agg(*[F.array_sort(F.collect_set(F.col(c).cast("string"))).alias(c) for c in cols]).first()
         vocab = {c: list(row[c]) for c in cols}
         model = SortedVocabularyEncoderModel(inputCols=cols, outputCols=self.getOutputCols(),
-                                             state=json.dumps(vocab))
+                                             state=json.dumps(vocab), unseen=self.getOrDefault(self.unseen))
         return self._copyValues(model)
 
 
-class SortedVocabularyEncoderModel(Model, HasInputCols, HasOutputCols, _HasState, DefaultParamsReadable,
+class SortedVocabularyEncoderModel(Model, HasInputCols, HasOutputCols, _HasState, _HasUnseen, DefaultParamsReadable,
                                    DefaultParamsWritable):
     @keyword_only
-    def __init__(self, *, inputCols=None, outputCols=None, state=None):
+    def __init__(self, *, inputCols=None, outputCols=None, state=None, unseen="error"):
         super().__init__()
+        self._setDefault(unseen="error")
         self._set(**self._input_kwargs)
 
     @property
@@ -70,6 +80,9 @@ class SortedVocabularyEncoderModel(Model, HasInputCols, HasOutputCols, _HasState
                 if values else F.create_map().cast("map<string,int>")
             x = F.col(c).cast("string")
             code = F.try_element_at(mapping, x)
+            if self.getOrDefault(self.unseen) == "keep":
+                out = out.withColumn(o, F.coalesce(code, F.lit(len(values))).cast("int"))
+                continue
             out = out.withColumn(o, F.when(x.isNull(), F.lit(None).cast("int"))
                                  .when(code.isNull(), F.raise_error(F.concat(F.lit(f"unseen value in {c}: "), x))
                                        .cast("int"))
