@@ -13,6 +13,8 @@ from offerlens.operators import policy as P
 from offerlens.plans.context import Build
 from offerlens.plans.datasets import PROFIT_CTE, profit_table
 from offerlens.plans.outcomes import BASE_CTES
+from offerlens.session import work_dir
+from offerlens.sources import store
 
 CANDIDATE_OFFERS_SQL = "WITH " + BASE_CTES + """
 , c AS (
@@ -78,7 +80,7 @@ FROM sc WHERE candidate = sent_offer_id
 
 
 def _scored(b: Build):
-    rows = profit_table(b)
+    rows = store.write_table(profit_table(b), work_dir(b.spark, "profit-rows"))
     scorer = P.GroupMeanScorer.fit(rows.filter(F.col("split") == "train"))
     test = rows.filter(F.col("split") == "test")
     ids = sorted(r["id"] for r in b.catalogue.small().select("id").collect())
@@ -110,8 +112,9 @@ SELECT person, time, sent_offer_id, chosen, best_expected FROM chosen
 def chosen_rows(b: Build) -> DataFrame:
     test, scorer, candidates = _scored(b)
     chosen = P.choose_offer(test, candidates, scorer)
-    return chosen.join(test.select("person", "time", "sent_offer_id", "viewed", "profit_10_days"),
-                       ["person", "time", "sent_offer_id"], "inner")
+    joined = chosen.join(test.select("person", "time", "sent_offer_id", "viewed", "profit_10_days"),
+                         ["person", "time", "sent_offer_id"], "inner")
+    return store.write_table(joined, work_dir(b.spark, "chosen-rows"))
 
 
 def choose_offer(spark: SparkSession, data_dir: str) -> DataFrame:
