@@ -47,10 +47,16 @@ def channel_flags(portfolio: DataFrame, channels: list[str]) -> DataFrame:
 
 
 def catalogue(portfolio: DataFrame) -> Catalogue:
-    """Read the channel vocabulary (sorted) and the size of the catalogue in one pass, then flag channels."""
-    row = portfolio.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("channels", F.array()))))).alias("ch"),
+    """Read the channel vocabulary (sorted) and the size of the catalogue in one pass, then flag channels.
+
+    Each offer contributes its distinct channels and a weight of one on its first channel slot, so the partial
+    aggregates hold one set of distinct channel names per task, never the offers' lists.
+    """
+    slots = portfolio.select(F.posexplode_outer(F.array_distinct(F.coalesce("channels", F.array())))
+                             .alias("pos", "channel"))
+    row = slots.agg(
+        F.count_if(F.coalesce(F.col("pos"), F.lit(0)) == 0).alias("n"),
+        F.array_sort(F.collect_set("channel")).alias("ch"),
     ).first()
     channels = [c for c in row["ch"] if c is not None]
     return Catalogue(channel_flags(portfolio, channels), channels, int(row["n"]))
