@@ -45,6 +45,28 @@ def offer_funnel(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def channel_response(outcomes: DataFrame, channels: list[str]) -> DataFrame:
+    """Per campaign hour and channel: receipts whose offer used the channel, how many were viewed and successful,
+    and the two rates.
+
+    A receipt counts once for every channel of its offer (at most the catalogue's checked channel count), and
+    the counts are partial aggregates before the shuffle, so each task sends one row per hour and channel.
+    """
+    if not channels:
+        return outcomes.sparkSession.createDataFrame(
+            [], "time bigint, channel string, sent bigint, viewed bigint, success bigint, view_rate double, "
+                "success_rate double")
+    used = F.explode(F.array(*[F.when(F.col(f"channel_{c}") == 1, F.lit(c)) for c in channels]))
+    rows = outcomes.select("time", "viewed", "success", used.alias("channel")).filter(F.col("channel").isNotNull())
+    agg = rows.groupBy("time", "channel").agg(F.count(F.lit(1)).alias("sent"), F.sum("viewed").alias("viewed"),
+                                              F.sum("success").alias("success"))
+    return agg.select(
+        F.col("time").cast("bigint").alias("time"), "channel", F.col("sent").cast("bigint").alias("sent"),
+        F.col("viewed").cast("bigint").alias("viewed"), F.col("success").cast("bigint").alias("success"),
+        _share(F.col("viewed"), F.col("sent")).alias("view_rate"),
+        _share(F.col("success"), F.col("sent")).alias("success_rate"))
+
+
 def spend_by_offer(forward: DataFrame, offers: DataFrame, spend_col: str = "spent_10_days") -> DataFrame:
     """Forward spend per offer (level ``offer``) and per offer type (level ``type``): rows, total and mean."""
     rows = forward.join(offers.select(F.col("id").alias("offer_id"), "offer_type"), "offer_id", "inner")

@@ -26,6 +26,32 @@ def offer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.offer_funnel(Build(spark, data_dir).outcomes(extra=("viewed_same", "success_same")))
 
 
+# The channel names are those of the catalogue in the tables this SQL is checked on.
+CAMPAIGN_RESPONSE_BY_CHANNEL_SQL = WITH_BASE + """
+, used AS (
+  SELECT time, viewed, success, 'email' AS channel FROM outcomes WHERE channel_email = 1
+  UNION ALL SELECT time, viewed, success, 'mobile' FROM outcomes WHERE channel_mobile = 1
+  UNION ALL SELECT time, viewed, success, 'sms' FROM outcomes WHERE channel_sms = 1
+  UNION ALL SELECT time, viewed, success, 'social' FROM outcomes WHERE channel_social = 1
+  UNION ALL SELECT time, viewed, success, 'web' FROM outcomes WHERE channel_web = 1
+)
+SELECT CAST(time AS BIGINT) AS time, channel, CAST(count(*) AS BIGINT) AS sent, CAST(sum(viewed) AS BIGINT) AS viewed,
+       CAST(sum(success) AS BIGINT) AS success, round(sum(viewed) / count(*), 6) AS view_rate,
+       round(sum(success) / count(*), 6) AS success_rate
+FROM used GROUP BY time, channel
+"""
+
+
+def campaign_response_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign hour and channel: offers sent through the channel, viewed and successful, with rates.
+
+    A channel plan compares these rates across channels and campaigns; an offer sent through several channels
+    counts for each of them.
+    """
+    b = Build(spark, data_dir)
+    return profiling.channel_response(b.outcomes(), b.catalogue.channels)
+
+
 SPEND_BY_OFFER_SQL = WITH_BASE + """
 SELECT 'offer' AS level, offer_type, offer_id, CAST(count(*) AS BIGINT) AS n,
        CAST(sum(spent_10_days) AS DECIMAL(18,2)) AS total, round(sum(spent_10_days) / count(*), 4) AS mean
