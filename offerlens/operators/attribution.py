@@ -151,6 +151,17 @@ def outcome_columns(cat: Catalogue) -> list[str]:
             *FUNNEL, *MONEY_COLUMNS]
 
 
+def receipt_demographics(events: DataFrame, people: DataFrame, cat: Catalogue) -> DataFrame:
+    """The rows of the outcome table without attribution: each receipt of a known offer with the receiving
+    customer's cleaned profile (left join, so customers without a profile keep their receipts).
+
+    Queries that ask only who received an offer and when (segment tuples, label attachment) read this instead
+    of the outcome table, and so skip the interval join with the event log.
+    """
+    p = people.withColumnRenamed("id", "person")
+    return receipts(events, cat).select(*KEY).join(p, "person", "left")
+
+
 def offer_outcomes(attributed: DataFrame, people: DataFrame, cat: Catalogue, view_match: str = "any",
                    extra: tuple[str, ...] = ()) -> DataFrame:
     """The outcome table: one row per receipt with customer, offer, funnel and money columns.

@@ -41,6 +41,11 @@ class Build:
     def outcomes(self, view_match: str = "any", extra: tuple[str, ...] = ()) -> DataFrame:
         return attribution.offer_outcomes(self.attributed, self.people, self.catalogue, view_match, extra)
 
+    @cached_property
+    def receivers(self) -> DataFrame:
+        """Receipts with the customer's demographics, without attribution."""
+        return attribution.receipt_demographics(self.events, self.people, self.catalogue)
+
     @cached_property
     def forward(self) -> DataFrame:
         return attribution.forward_spend(self.attributed, self.forward_hours)

@@ -133,7 +133,7 @@ GROUP BY age, gender, income, member_epoch_days
 
 def complete_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct complete demographic tuples of training receipts, the input to segmentation."""
-    return D.complete_profiles(Build(spark, data_dir).outcomes())
+    return D.complete_profiles(Build(spark, data_dir).receivers)
 
 
 TIME_SPLIT_SQL = WITH_BASE + """

@@ -160,7 +160,7 @@ Z_COLUMNS = ["z_age", "z_gender", "z_income", "z_member"]
 
 def standardized_tuples(b: Build, path: str | None = None) -> tuple[DataFrame, PopulationScalerModel]:
     """Training tuples with their z-scores, and the fitted scaler (saved and reloaded when ``path`` is set)."""
-    tuples = D.complete_profiles(b.outcomes()).drop("n_rows").withColumn("gender_code", gender_code("gender"))
+    tuples = D.complete_profiles(b.receivers).drop("n_rows").withColumn("gender_code", gender_code("gender"))
     cols = ["age", "gender_code", "income", "member_epoch_days"]
     model = PopulationScaler(inputCols=cols, outputCols=Z_COLUMNS).fit(tuples)
     if path:

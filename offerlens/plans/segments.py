@@ -32,9 +32,9 @@ class Segmentation:
 
     def __init__(self, b: Build):
         self.b = b
-        outcomes = b.outcomes()
-        self.train = D.tuples_of(outcomes, F.col("time") < F.lit(TIME_LIMIT))
-        self.all = D.tuples_of(outcomes)
+        rows = b.receivers
+        self.train = D.tuples_of(rows, F.col("time") < F.lit(TIME_LIMIT))
+        self.all = D.tuples_of(rows)
         cols = ["age", "gender_code", "income", "member_epoch_days"]
         self.scaler = PopulationScaler(inputCols=cols, outputCols=Z4).fit(
             self.train.withColumn("gender_code", gender_code("gender")))
@@ -52,7 +52,7 @@ class Segmentation:
 
     def unseen_z(self) -> DataFrame:
         """Tuples of test receipts that are not training tuples."""
-        test = D.tuples_of(self.b.outcomes(), F.col("time") >= F.lit(TIME_LIMIT))
+        test = D.tuples_of(self.b.receivers, F.col("time") >= F.lit(TIME_LIMIT))
         return self.z(test.join(self.train, SEGMENT_FEATURES, "left_anti"))
 
 
@@ -136,7 +136,7 @@ def segment_features_4d(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     spread = _label_all(s, labelled, ["ward_12", "dbscan_10"])
     kmeans = G.kmeans_labels(km, s.all_z, Z4, "kmeans_8").select(*SEGMENT_FEATURES, "kmeans_8")
     labels = kmeans.join(spread, SEGMENT_FEATURES, "left")
-    return _attach(b.outcomes(), labels, ["kmeans_8", "ward_12", "dbscan_10"])
+    return _attach(b.receivers, labels, ["kmeans_8", "ward_12", "dbscan_10"])
 
 
 def segment_features_3d(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -158,7 +158,7 @@ def segment_features_3d(spark: SparkSession, data_dir: str, seed: int = SEED) ->
         g = G.fit_gmm(train, Z3, k, seed)
         labels = G.gmm_labels(g, labels, Z3, f"gmm_{k}").drop("probability")
     labels = labels.drop(*Z3).join(spread, SEGMENT_FEATURES, "left")
-    return _attach(b.outcomes(), labels, ["kmeans_3", *names, "gmm_3", "gmm_16"])
+    return _attach(b.receivers, labels, ["kmeans_3", *names, "gmm_3", "gmm_16"])
 
 
 ATTACH_SEGMENTS_SQL = WITH_BASE + """
@@ -174,7 +174,7 @@ FROM outcomes o LEFT JOIN lab l ON l.age = o.age AND l.gender = o.gender AND l.i
 
 def age_band_labels(b: Build) -> DataFrame:
     """The default labelling: ``floor(age / 10)`` of each training tuple."""
-    return D.complete_profiles(b.outcomes()).select(*SEGMENT_FEATURES,
+    return D.complete_profiles(b.receivers).select(*SEGMENT_FEATURES,
                                                      F.floor(F.col("age") / 10).cast("int").alias("label"))
 
 
@@ -182,7 +182,7 @@ def attach_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment labels joined back to every outcome row by demographic tuple; incomplete profiles get null."""
     b = Build(spark, data_dir)
     labels = age_band_labels(b).withColumnRenamed("label", "segment")
-    return _attach(b.outcomes(), labels, ["segment"])
+    return _attach(b.receivers, labels, ["segment"])
 
 
 # Standardized training tuples with the default labelling, for the index queries.
@@ -267,8 +267,9 @@ FROM seg GROUP BY segment
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, mean demographics and success rate of each segment of the outcome rows (null segment included)."""
     b = Build(spark, data_dir)
-    seg = attach_segments(spark, data_dir)
-    rows = b.outcomes().join(seg, ["person", "time", "offer_id"], "inner")
+    # Training tuples are distinct, so the label join keeps one row per outcome row.
+    labels = age_band_labels(b).withColumnRenamed("label", "segment")
+    rows = b.outcomes().join(labels, SEGMENT_FEATURES, "left")
     return rows.groupBy("segment").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("age").alias("age"), F.avg("income").alias("income"),
         F.avg("member_epoch_days").alias("member_epoch_days"), F.avg("success").alias("success_rate"))
@@ -286,6 +287,6 @@ FROM t GROUP BY ALL
 
 def segment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contingency table of two labellings of the training tuples (default: age band against gender)."""
-    t = D.complete_profiles(Build(spark, data_dir).outcomes())
+    t = D.complete_profiles(Build(spark, data_dir).receivers)
     return t.groupBy(F.floor(F.col("age") / 10).cast("int").alias("label_a"), F.col("gender").alias("label_b")) \
         .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
