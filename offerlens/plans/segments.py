@@ -238,18 +238,28 @@ def cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.cluster_count(_default_points(Build(spark, data_dir)))
 
 
-def cluster_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 30), seed: int = SEED) -> DataFrame:
+def cluster_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 30), seed: int = SEED,
+                  parallelism: int = 4) -> DataFrame:
     """k-means for each k: the squared-Euclidean silhouette (computed in one linear pass by MLlib) and the
-    within-cluster error; ``best`` marks the first k with the highest silhouette."""
+    within-cluster error; ``best`` marks the first k with the highest silhouette.
+
+    The fits are independent, so up to ``parallelism`` of them are submitted at once (as MLlib's cross-validator
+    does); each is seeded, so the result does not depend on the order in which they finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.ml.clustering import KMeans
     s = Segmentation(Build(spark, data_dir))
     data = G.assemble(s.train_z, Z4).cache()
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="prediction",
                                     distanceMeasure="squaredEuclidean")
-    from pyspark.ml.clustering import KMeans
-    rows = []
-    for k in ks:
+
+    def fit(k: int) -> tuple[int, float, float]:
         model = KMeans(k=k, seed=seed, maxIter=100, featuresCol="features").fit(data)
-        rows.append((k, float(evaluator.evaluate(model.transform(data))), float(model.summary.trainingCost)))
+        return k, float(evaluator.evaluate(model.transform(data))), float(model.summary.trainingCost)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(fit, ks))
     data.unpersist()
     best_k = max(rows, key=lambda r: (r[1], -r[0]))[0] if rows else None
     return spark.createDataFrame([(k, sil, sse, int(k == best_k)) for k, sil, sse in rows],
