@@ -10,8 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = ("time",)) -> None:
-    """Write ``df`` as Parquet partitioned by ``partition_by``, replacing only the partitions it holds."""
-    (df.write.mode("overwrite")
+    """Write ``df`` as Parquet partitioned by ``partition_by``, replacing only the partitions it holds.
+
+    The rows are first rebalanced on the partition columns: adaptive execution gathers each partition value into
+    files of the advisory size instead of one small file per task and value, and splits a value that holds a
+    large share of the rows across several tasks.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))
