@@ -185,8 +185,13 @@ def offer_outcomes(attributed: DataFrame, people: DataFrame, cat: Catalogue, vie
     return out.select(*outcome_columns(cat), *extra)
 
 
+def forward_names(forward_hours: int = FORWARD_HOURS) -> tuple[str, str]:
+    """Names of the forward spend and profit columns, such as ``spent_10_days`` and ``profit_10_days``."""
+    suffix = f"{forward_hours // 24}_days" if forward_hours % 24 == 0 else f"{forward_hours}_hours"
+    return f"spent_{suffix}", f"profit_{suffix}"
+
+
 def forward_spend(attributed: DataFrame, forward_hours: int = FORWARD_HOURS) -> DataFrame:
     """Spend in ``(t, t + forward_hours]`` and that spend minus the reward paid, per receipt."""
-    suffix = f"{forward_hours // 24}_days" if forward_hours % 24 == 0 else f"{forward_hours}_hours"
-    return attributed.select(*KEY, F.col("spent_forward").alias(f"spent_{suffix}"),
-                             F.col("profit_forward").alias(f"profit_{suffix}"))
+    spent, profit = forward_names(forward_hours)
+    return attributed.select(*KEY, F.col("spent_forward").alias(spent), F.col("profit_forward").alias(profit))

@@ -42,8 +42,9 @@ def success_rows(outcomes: DataFrame, channel_columns: list[str], time_limit: in
 SEEN_OFFER = ["offer_id", "offer_type", "difficulty", "duration", "reward_t"]
 
 
-def null_offer_fill(outcomes: DataFrame, channel_columns: list[str]) -> DataFrame:
-    """The offer as seen (``no_offer`` and zeros when unviewed) and the offer as sent in ``sent_*`` columns."""
+def null_offer_fill(outcomes: DataFrame, channel_columns: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """The offer as seen (``no_offer`` and zeros when unviewed) and the offer as sent in ``sent_*`` columns;
+    ``keep`` names more outcome columns to carry along."""
     seen = F.col("viewed") == 1
     filled = [
         F.when(seen, F.col("offer_id")).otherwise(F.lit(NO_OFFER)).alias("offer_id"),
@@ -58,16 +59,15 @@ def null_offer_fill(outcomes: DataFrame, channel_columns: list[str]) -> DataFram
         F.col("offer_type").alias("sent_offer_type"), F.col("difficulty").alias("sent_difficulty"),
         F.col("duration").alias("sent_duration"), F.col("reward_t").alias("sent_reward_t"),
         *[F.col(c).alias(f"sent_{c}") for c in channel_columns],
-        "actual_reward", *CUSTOMER_FEATURES,
+        "actual_reward", *CUSTOMER_FEATURES, *keep,
     )
 
 
-def profit_rows(filled: DataFrame, forward: DataFrame, train_times=PROFIT_TRAIN_TIMES,
-                test_times=PROFIT_TEST_TIMES, target: str = "profit_10_days") -> DataFrame:
-    """Rows of the training and test campaign hours with the forward-profit target and ``split``."""
+def profit_rows(filled: DataFrame, train_times=PROFIT_TRAIN_TIMES, test_times=PROFIT_TEST_TIMES) -> DataFrame:
+    """Rows of the training and test campaign hours with ``split``; ``filled`` carries the forward-profit target
+    (``null_offer_fill`` of the outcomes with their forward spend)."""
     times = [*train_times, *test_times]
-    f = forward.select(F.col("person"), F.col("time"), F.col("offer_id").alias("sent_offer_id"), target)
-    rows = filled.filter(F.col("time").isin(*times)).join(f, ["person", "time", "sent_offer_id"], "inner")
+    rows = filled.filter(F.col("time").isin(*times))
     split = F.when(F.col("time").isin(*train_times), "train").otherwise("test")
     return rows.withColumn("split", split)
 

@@ -41,6 +41,13 @@ class Build:
     def outcomes(self, view_match: str = "any", extra: tuple[str, ...] = ()) -> DataFrame:
         return attribution.offer_outcomes(self.attributed, self.people, self.catalogue, view_match, extra)
 
+    def outcomes_with_forward(self) -> DataFrame:
+        """The outcome table plus each receipt's forward spend and profit, taken from the same attribution pass
+        (the forward spend is one more sum of that pass, so no second join with the event log is needed)."""
+        spent, profit = attribution.forward_names(self.forward_hours)
+        return (self.outcomes(extra=("spent_forward", "profit_forward"))
+                .withColumnRenamed("spent_forward", spent).withColumnRenamed("profit_forward", profit))
+
     @cached_property
     def receivers(self) -> DataFrame:
         """Receipts with the customer's demographics, without attribution."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.config import SEED
+from offerlens.operators import attribution
 from offerlens.operators import datasets as D
 from offerlens.operators import profiling, splits
 from offerlens.plans.context import Build
@@ -95,8 +96,9 @@ PROFIT_DATASET_SQL = PROFIT_CTE + "SELECT " + ", ".join(D.PROFIT_COLUMNS) + " FR
 
 def profit_table(b: Build) -> DataFrame:
     """Profit rows with every column the profit queries use, sent offer columns included."""
-    filled = D.null_offer_fill(b.outcomes(), b.catalogue.channel_columns)
-    return D.profit_rows(filled, b.forward)
+    _, profit = attribution.forward_names(b.forward_hours)
+    filled = D.null_offer_fill(b.outcomes_with_forward(), b.catalogue.channel_columns, keep=(profit,))
+    return D.profit_rows(filled)
 
 
 def profit_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

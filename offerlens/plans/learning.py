@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from offerlens.config import NO_OFFER, SEED, VAL_TIME
 from offerlens.functions.columns import seeded_unit
-from offerlens.operators import history, metrics, models, splits
+from offerlens.operators import attribution, history, metrics, models, splits
 from offerlens.operators import datasets as D
 from offerlens.operators.policy import income_band
 from offerlens.plans.context import Build
@@ -200,10 +200,11 @@ def build_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     from offerlens.plans.segments import segment_features_3d, segment_features_4d
     b = Build(spark, data_dir)
     root = work_dir(spark, "datasets")
-    outcomes = store.write_table(b.outcomes(), os.path.join(root, "outcomes"))
+    outcomes = store.write_table(b.outcomes_with_forward(), os.path.join(root, "outcomes"))
     seg4 = store.write_table(segment_features_4d(spark, data_dir), os.path.join(root, "segments_4d"))
     seg3 = store.write_table(segment_features_3d(spark, data_dir), os.path.join(root, "segments_3d"))
-    hist, names = history.history_features(b.attributed, b.catalogue)
+    # The stored outcome table carries every column the history counts read, so the log is not attributed again.
+    hist, names = history.history_features(outcomes, b.catalogue)
     hist = store.write_table(hist, os.path.join(root, "history"))
     success = (D.success_rows(outcomes, b.catalogue.channel_columns)
                .join(seg4, KEY, "left").join(seg3, KEY, "left").join(hist, KEY, "left"))
@@ -211,7 +212,8 @@ def build_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     for side in ("train", "test"):
         t = store.write_table(success.filter(F.col("split") == side), os.path.join(root, f"success_{side}"))
         written.append((f"success_{side}", t))
-    profit = D.profit_rows(D.null_offer_fill(outcomes, b.catalogue.channel_columns), b.forward)
+    _, target = attribution.forward_names(b.forward_hours)
+    profit = D.profit_rows(D.null_offer_fill(outcomes, b.catalogue.channel_columns, keep=(target,)))
     for side in ("train", "test"):
         t = store.write_table(profit.filter(F.col("split") == side), os.path.join(root, f"profit_{side}"))
         written.append((f"profit_{side}", t))
