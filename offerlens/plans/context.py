@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.config import FORWARD_HOURS
 from offerlens.operators import attribution, prepare
+from offerlens.session import work_dir
+from offerlens.sources import store
 from offerlens.sources.tables import Tables
 
 
@@ -48,6 +50,12 @@ class Build:
         return (self.outcomes(extra=("spent_forward", "profit_forward"))
                 .withColumnRenamed("spent_forward", spent).withColumnRenamed("profit_forward", profit))
 
+    @cached_property
+    def stored_outcomes(self) -> DataFrame:
+        """The outcome table written once under the work folder and read back, for queries that read it more than
+        once: the event log is attributed a single time and the lineage is cut there."""
+        return store.write_table(self.outcomes(), work_dir(self.spark, "outcomes"))
+
     @cached_property
     def receivers(self) -> DataFrame:
         """Receipts with the customer's demographics, without attribution."""

@@ -113,8 +113,10 @@ def grid_search(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFra
 def feature_importance(spark: SparkSession, data_dir: str, n: int = 20, trees: int = TREES) -> DataFrame:
     """The 20 most important features of the success model fitted with history ratios as extra features."""
     b = Build(spark, data_dir)
-    feats, names = history.history_features(b.attributed, b.catalogue)
-    rows = _stored(spark, success_rows(b).join(feats, KEY, "left"), "success-rows")
+    outcomes = b.stored_outcomes
+    feats, names = history.history_features(outcomes, b.catalogue)
+    rows = _stored(spark, D.success_rows(outcomes, b.catalogue.channel_columns).join(feats, KEY, "left"),
+                   "success-rows")
     model, features = models.fit_success(rows.filter(F.col("split") == "train"), b.catalogue.channel_columns,
                                          extra=names, trees=trees)
     top = models.top_importances(model, features, n)

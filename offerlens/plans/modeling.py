@@ -218,8 +218,10 @@ pred AS (SELECT *, CASE WHEN score > 0.5 THEN 1 ELSE 0 END AS prediction FROM sc
 
 def scored_test_rows(b: Build) -> DataFrame:
     """Success test rows with the default score (own-offer history ratio) and prediction ``score > 0.5``."""
-    rows = success_rows(b).filter(F.col("split") == "test").select("person", "time", "offer_id", "label")
-    score = history.own_offer_ratio(b.attributed)
+    outcomes = b.stored_outcomes
+    rows = (D.success_rows(outcomes, b.catalogue.channel_columns).filter(F.col("split") == "test")
+            .select("person", "time", "offer_id", "label"))
+    score = history.own_offer_ratio(outcomes)
     return (rows.join(score, ["person", "time", "offer_id"], "inner")
             .withColumn("prediction", (F.col("score") > 0.5).cast("int")))
 
