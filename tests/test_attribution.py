@@ -117,3 +117,17 @@ def test_result_does_not_depend_on_partitioning(spark, odd):
         assert sorted(a.select(*cols).collect()) == sorted(b.select(*cols).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_receipts_with_demographics_are_the_outcome_rows(spark, odd):
+    from offerlens.plans.context import Build
+    b = Build(spark, odd)
+    cols = ["person", "time", "offer_id", "age", "gender", "income", "member_epoch_days"]
+    assert sorted(b.receivers.select(*cols).collect()) == sorted(b.outcomes().select(*cols).collect())
+
+
+def test_forward_columns_of_the_outcome_table_match_forward_spend(spark, odd):
+    from offerlens.plans.context import Build
+    b = Build(spark, odd)
+    cols = ["person", "time", "offer_id", "spent_10_days", "profit_10_days"]
+    assert sorted(b.outcomes_with_forward().select(*cols).collect()) == sorted(b.forward.select(*cols).collect())
