@@ -242,3 +242,10 @@ def test_ward_segments_exact_on_distinct_points(spark):
     # Summarised path: fewer summary points than distinct points still separates the planted groups.
     summarised = segments.ward_segments(df, ["x", "y"], [3], micro=12)
     assert summarised.count() == df.count() and _pure(summarised, "ward_3")
+
+
+def test_ward_segments_on_integer_columns(spark):
+    rows = [(g, x + 10 * g, y) for g in range(2) for x in range(3) for y in range(3)] + [(0, 0, 0)]
+    df = spark.createDataFrame(rows, "truth int, x int, y int")
+    labelled = segments.ward_segments(df, ["x", "y"], [2])
+    assert labelled.count() == len(rows) and _pure(labelled, "ward_2")
