@@ -113,15 +113,14 @@ def _attach(outcomes: DataFrame, labels: DataFrame, names: list[str]) -> DataFra
 
 
 def _label_all(s: Segmentation, train_labels: DataFrame, names: list[str]) -> DataFrame:
-    """Labels of training tuples, extended to unseen tuples by kNN, one column per labelling."""
-    unseen = s.unseen_z()
+    """Labels of training tuples, extended to unseen tuples by kNN, one column per labelling; the neighbour
+    search runs once for all labellings."""
     parts = train_labels.select(*SEGMENT_FEATURES, *names)
-    extended = None
-    for n in names:
-        got = G.knn_labels(train_labels.select(*SEGMENT_FEATURES, *Z4, F.col(n).alias("label")), unseen, Z4) \
-            .select(*SEGMENT_FEATURES, F.col("label").alias(n))
-        extended = got if extended is None else extended.join(got, SEGMENT_FEATURES)
-    return parts.unionByName(extended) if extended is not None else parts
+    if not names:
+        return parts
+    extended = G.knn_labels(train_labels.select(*SEGMENT_FEATURES, *Z4, *names), s.unseen_z(), Z4, label=names) \
+        .select(*SEGMENT_FEATURES, *names)
+    return parts.unionByName(extended)
 
 
 def segment_features_4d(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

@@ -213,3 +213,16 @@ def test_hourly_spend_restart_does_not_double_count(spark):
     hourly_spend(spark, os.path.join(feed, "*"), out, ck)
     got = {r["time"]: (r["n"], float(r["spend"])) for r in spark.read.parquet(out).collect()}
     assert got == {6: (1, 2.5), 12: (1, 1.0)}
+
+
+def test_knn_votes_several_labellings_in_one_search(spark):
+    rows, df = _blobs(spark)
+    labelled = df.withColumn("a", (F.col("i") % 4).cast("int")).withColumn("b", (F.col("i") % 3).cast("int"))
+    queries = spark.createDataFrame([(1000 + k, float(x), float(y)) for k, (x, y) in
+                                     enumerate([(0.1, 0.2), (4.0, 4.0), (30.0, -30.0), (2.5, 3.0)])],
+                                    "i int, x double, y double")
+    both = {r["i"]: (r["a"], r["b"]) for r in
+            segments.knn_labels(labelled, queries, ["x", "y"], 5, 0.25, ["i"], label=["a", "b"]).collect()}
+    for name, pos in (("a", 0), ("b", 1)):
+        one = segments.knn_labels(labelled.withColumnRenamed(name, "label"), queries, ["x", "y"], 5, 0.25, ["i"])
+        assert {r["i"]: r["label"] for r in one.collect()} == {i: v[pos] for i, v in both.items()}
