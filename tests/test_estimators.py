@@ -249,3 +249,14 @@ def test_ward_segments_on_integer_columns(spark):
     df = spark.createDataFrame(rows, "truth int, x int, y int")
     labelled = segments.ward_segments(df, ["x", "y"], [2])
     assert labelled.count() == len(rows) and _pure(labelled, "ward_2")
+
+
+def test_cluster_sweep_does_not_depend_on_parallel_fits(spark, sf0001):
+    from offerlens.plans.segments import cluster_sweep
+    one = cluster_sweep(spark, sf0001, range(2, 6), parallelism=1).orderBy("k").collect()
+    many = cluster_sweep(spark, sf0001, range(2, 6), parallelism=3).orderBy("k").collect()
+    assert [r["k"] for r in one] == [r["k"] for r in many] == [2, 3, 4, 5]
+    for a, b in zip(one, many):
+        assert a["silhouette"] == pytest.approx(b["silhouette"], rel=1e-9)
+        assert a["sse"] == pytest.approx(b["sse"], rel=1e-9)
+        assert a["best"] == b["best"]
