@@ -18,7 +18,6 @@ from offerlens.operators import history, metrics, pca
 from offerlens.operators.encode import (MedianModeImputer, MedianModeImputerModel, PopulationScaler,
                                         PopulationScalerModel, SortedVocabularyEncoder,
                                         SortedVocabularyEncoderModel)
-from offerlens.operators.profiling import histogram
 from offerlens.plans.context import Build
 from offerlens.plans.datasets import PROFIT_CTE, SUCCESS_CTE, profit_table, success_rows
 from offerlens.plans.outcomes import WITH_BASE
