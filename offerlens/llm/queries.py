@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import huffman
+from offerlens.llm import huffman, neardup
 from offerlens.llm.storage import shared_path
 
 
@@ -27,3 +27,10 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     huffman.write_ids(_documents(spark, data_dir), path, tokenizer_json(), end_id=2)
     return huffman.read_ids(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles overlap by 80 % or more; each group keeps its first."""
+    groups = neardup.near_duplicates(_documents(spark, data_dir), shingle_words=4, percent=80)
+    return groups.select("doc_id", "n_shingles", F.col("group_id").alias("component_id"),
+                         (F.col("doc_id") == F.col("group_id")).alias("kept"))
