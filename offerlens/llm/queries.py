@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import huffman, neardup
+from offerlens.llm import decontaminate, huffman, licenses, neardup, private
 from offerlens.llm.storage import shared_path
 
 
@@ -34,3 +34,33 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = neardup.near_duplicates(_documents(spark, data_dir), shingle_words=4, percent=80)
     return groups.select("doc_id", "n_shingles", F.col("group_id").alias("component_id"),
                          (F.col("doc_id") == F.col("group_id")).alias("kept"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands word for word in a test item, and whether that makes it unfit for training."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = decontaminate.find_passages(_documents(spark, data_dir), items, window=13)
+    names = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"),
+                        decontaminate.is_contaminated().alias("contaminated"), "longest")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts per kind, and all spans as ``kind:start:end``."""
+    found = private.find_private(_documents(spark, data_dir))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    kinds = ("email", "ip", "card", "phone")
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts,
+                        F.sha2(listed(F.filter("spans", lambda s: s.kind.isin(*kinds))), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names or quotes, and where it names them."""
+    found = licenses.find_licenses(_documents(spark, data_dir))
+    return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+                        F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
+                        F.array_join("named", ",").alias("base_labels"),
+                        F.array_join(F.array_sort(F.array_union("named", "quoted")), ",").alias("labels"), "score")
