@@ -180,10 +180,10 @@ def _confirmed(clusters: DataFrame, texts: DataFrame, length: int, percent: int)
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group rows whose shingle sets have an intersection of at least ``percent`` % of their union.
 
-    Returns per row ``doc_id``, ``text_key`` (hash of the text), ``n_shingles`` and ``group_id``, the smallest
-    ``doc_id`` that links lead to. Words end at ASCII white space and A-Z count as a-z. A text with fewer words than
+    Returns per row ``doc_id``, ``text_key`` (hash of the text), ``n_shingles``, ``group_id``, the smallest ``doc_id``
+    that links lead to, and ``group_key``, which no two groups share. Words end at ASCII white space and A-Z count as a-z. A text with fewer words than
     a shingle is one shingle; a null text or one without words has no shingle, links with nothing and is its own
-    group. Rows that share a ``doc_id`` are separate rows; rows without one are grouped, but lend their group an id
+    group, without a key. Rows that share a ``doc_id`` are separate rows; rows without one are grouped, but lend their group an id
     only as null. Other columns are left out.
     """
     rows = stored(_sketched(docs, shingle_words), "sketches")
@@ -196,11 +196,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     texts = (docs.select(F.xxhash64("text").alias("text_key"), "text").join(wanted, "text_key")
              .groupBy("set_id").agg(F.min("text").alias("text")))
     links = components(_confirmed(clusters, texts, shingle_words, percent))
-    group = (classes.select("set_id", "doc_id").join(links.withColumnRenamed("id", "set_id"), "set_id"))
+    group = classes.select("set_id", "doc_id").join(links.withColumnRenamed("id", "set_id"), "set_id")
     best = group.groupBy("component").agg(F.min("doc_id").alias("group_id"))
-    named = group.join(best, "component").select("set_id", "group_id")
-    named = stored(classes.select("set_id", "doc_id").join(named, "set_id", "left")
-                   .select("set_id", F.coalesce("group_id", "doc_id").alias("group_id")), "groups")
-    return rows.join(named, "set_id", "left").select(
+    linked = group.join(best, "component").select("set_id", "group_id", "component")
+    groups = stored(classes.select("set_id", "doc_id").join(linked, "set_id", "left").select(
+        "set_id", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("group_id")).alias("group_id"),
+        F.coalesce("component", "set_id").alias("group_key")), "groups")
+    return rows.join(groups, "set_id", "left").select(
         "doc_id", "text_key", "n_shingles",
-        F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("group_id")).alias("group_id"))
+        F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("group_id")).alias("group_id"), "group_key")
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group, the one with the smallest ``doc_id``, and all its columns.
+
+    Texts without words are nobody's near-duplicates and stay. Of rows that repeat both id and text, one stays.
+    """
+    found = near_duplicates(docs, shingle_words, percent).where("group_key is not null")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    rows = found.groupBy("group_key", "doc_id", "text_key").agg(F.count("*").alias("copies"))
+    first = rows.groupBy("group_key").agg(F.min(place).alias("first"))
+    # Most groups have one row, which nothing below concerns.
+    rows = stored(rows.join(first, "group_key").withColumn("is_first", F.col("first") == place)
+                  .where("copies > 1 or not is_first")
+                  .select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), "is_first"), "repeats")
+    docs_keyed = docs.withColumn("found_text_key", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("found_text_key") == F.col("found_key"))
+    alone = docs_keyed.join(rows, same, "left_anti")
+    repeated = docs_keyed.join(rows.where("is_first"), same, "left_semi").dropDuplicates(["doc_id", "found_text_key"])
+    return alone.union(repeated).select(*docs.columns)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import decontaminate, huffman, licenses, neardup, private
+from offerlens.llm import (decontaminate, huffman, language, licenses, mixing, neardup, private, quality, rules,
+                           sharding)
 from offerlens.llm.storage import shared_path
 
 
@@ -21,6 +22,11 @@ def tokenizer_json(folder: str | None = None) -> str:
         return file.read()
 
 
+def id_remainder(divisor: int) -> Column:
+    """A fixed split of documents: the checksum of the id as text, modulo ``divisor``; 0 without an id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % divisor
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as Huffman-coded token ids, read the files back, and report each document's ids."""
     path = shared_path(spark, "token-files")
@@ -64,3 +70,44 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
                         F.array_join("named", ",").alias("base_labels"),
                         F.array_join(F.array_sort(F.array_union("named", "quoted")), ",").alias("labels"), "score")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model that has not seen the held-out third."""
+    docs = _documents(spark, data_dir)
+    model = language.fit_languages(docs.where(id_remainder(3) != 1))
+    return language.predict_languages(docs, model).select(
+        "doc_id", (id_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each document, by a model that has not seen the labels of the held-out quarter."""
+    docs = _documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(id_remainder(4) != 2)
+    score = quality.quality_score(quality.fit_quality(docs, labels))
+    return (docs.select("doc_id", (id_remainder(4) == 2).alias("held_out"), score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each document that point to bad text, and whether it passes all quality rules."""
+    docs = _documents(spark, data_dir)
+    order = rules.cascade_order(docs)
+    text = rules.asked(F.col("text"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    counted = docs.select("doc_id", "text", *(text(name).alias(name) for name in counts))
+    ask = lambda name: F.col(name) if name in counts else text(name)
+    failed = rules.RULES["short"](ask) | rules.RULES["repeated words"](ask)
+    return counted.select("doc_id", *counts, failed.alias("base_failed"), rules.passes(ask, order).alias("kept"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix with target weights per source takes."""
+    mix = mixing.Mix(_documents(spark, data_dir), weights=(3, 1, 2), total_share=1.5, most=2.0)
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stable place for each document in 40 shards, and its place if there were one more."""
+    placed = sharding.assign_shards(_documents(spark, data_dir), 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")

@@ -56,6 +56,15 @@ def test_repeated_and_missing_ids_and_no_rows(spark, rows):
     assert neardup.near_duplicates(rows(text).limit(0)).collect() == []
 
 
+def test_one_row_of_each_group_stays(spark, rows):
+    text, other = "a b c d e f g", "k l m n o p q"
+    docs = rows(text, text, text, text, None, other, other, "", "", doc_id=[7, 7, None, 9, None, 5, 7, 1, 1])
+    left = neardup.without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == [
+        (0, ""), (1, ""), (1, ""), (5, other), (7, text)]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (1, 0)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
