@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlens.llm.storage import stored
-from offerlens.llm.tokens import encode_texts
+from offerlens.llm.tokens import encode_texts, id_type
+from offerlens.llm.words import text_groups
 
 #: Ids between two checkpoints of a document.
 INTERVAL = 256
@@ -116,29 +117,34 @@ def _spread(counts: np.ndarray) -> np.ndarray:
     return spread
 
 
+def _cut(data: bytes, offsets: np.ndarray) -> pa.Array:
+    """A binary column whose rows stand one after the other in ``data``."""
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1,
+                                 [None, pa.py_buffer(offsets.astype(np.int32).tobytes()), pa.py_buffer(data)])
+
+
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and the ids (little-endian, 4 bytes each) of each text, closed with ``end_id``."""
+    """``doc_id``, ``n_tokens`` and the ids (integers of ``id_type``) of each text, closed with ``end_id``."""
+    kind = np.dtype(id_type(tokenizer))
+
     def run(batches):
         for batch in batches:
             for row, ids, offsets in encode_texts(batch["text"], tokenizer, end_id):
-                raw = ids.astype("<u4").tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(row, len(offsets) - 1), pa.array(np.diff(offsets)),
-                     pa.array([raw[4 * i:4 * j] for i, j in zip(offsets[:-1], offsets[1:], strict=True)],
-                              pa.binary())],
-                    ["doc_id", "n_tokens", "ids"])
+                     _cut(ids.astype(kind).tobytes(), offsets * kind.itemsize)], ["doc_id", "n_tokens", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, n_tokens long, ids binary")
 
 
-def count_ids(tokenized: DataFrame) -> DataFrame:
+def count_ids(tokenized: DataFrame, kind: str) -> DataFrame:
     """``id`` and ``n`` over all documents; a task sends one row per id at most."""
     def run(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                counts = np.bincount(np.frombuffer(ids.as_py(), "<u4"), minlength=len(total))
+            for _, data, _ in text_groups(batch["ids"]):
+                counts = np.bincount(data.view(kind), minlength=len(total))
                 counts[:len(total)] += total
                 total = counts
         seen = np.flatnonzero(total)
@@ -147,22 +153,26 @@ def count_ids(tokenized: DataFrame) -> DataFrame:
     return tokenized.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def _coded(tokenized: DataFrame, code: Code) -> DataFrame:
+def _coded(tokenized: DataFrame, code: Code, kind: str) -> DataFrame:
     """Each document's codes, from a byte of its own on, and the bits of its checkpoints from there."""
     def run(batches):
         codes, lengths = code.encoder()
         for batch in batches:
-            out = []
-            for ids in batch["ids"]:
-                ids = np.frombuffer(ids.as_py(), "<u4")
-                ends = np.cumsum(lengths[ids])
-                starts = ends - lengths[ids]
-                n_bytes = (int(ends[-1]) + 7) // 8 if len(ids) else 0
-                out.append((pack_bits(codes[ids], lengths[ids], starts, n_bytes),
-                            starts[::INTERVAL].astype("<i8").tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["n_tokens"], pa.array([x[0] for x in out], pa.binary()),
-                 pa.array([x[1] for x in out], pa.binary())], ["doc_id", "n_tokens", "payload", "checkpoints"])
+            for row, data, offsets in text_groups(batch["ids"], 1 << 19):
+                ids, firsts = data.view(kind), offsets // np.dtype(kind).itemsize
+                counts, bits = np.diff(firsts), lengths[ids]
+                ends = np.concatenate([[0], np.cumsum(bits)])
+                size = (np.diff(ends[firsts]) + 7) // 8
+                at = np.concatenate([[0], np.cumsum(size)])
+                own = ends[:-1] - np.repeat(ends[firsts[:-1]], counts)
+                payload = pack_bits(codes[ids], bits, own + np.repeat(8 * at[:-1], counts), int(at[-1]))
+                step = np.arange(len(ids)) - np.repeat(firsts[:-1], counts)
+                marks = own[step % INTERVAL == 0].astype("<i8")
+                mark_at = np.concatenate([[0], np.cumsum(-(-counts // INTERVAL))]) * 8
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(row, len(counts)), batch["n_tokens"].slice(row, len(counts)),
+                     _cut(payload, at), _cut(marks.tobytes(), mark_at)],
+                    ["doc_id", "n_tokens", "payload", "checkpoints"])
 
     return tokenized.mapInArrow(run, "doc_id long, n_tokens long, payload binary, checkpoints binary")
 
@@ -205,15 +215,15 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     ``doc_id`` come first; rows that share one stand side by side, shorter texts first. Other columns are left out.
     An empty table gives empty files. Ties are split over the parts, so no key has to fit one task.
     """
-    spark = docs.sparkSession
+    spark, kind = docs.sparkSession, id_type(tokenizer)
     tokenized = stored(tokenize(docs, tokenizer, end_id), "ids")
-    counts = np.array(count_ids(tokenized).collect(), np.int64).reshape(-1, 2)  # at most the vocabulary
+    counts = np.array(count_ids(tokenized, kind).collect(), np.int64).reshape(-1, 2)  # at most the vocabulary
     limit = max(16, int(len(counts)).bit_length() + 2)
     code = Code(counts[:, 0], code_lengths(counts[:, 1], limit))
     (spark.createDataFrame(list(zip(code.ids.tolist(), code.lengths.tolist(), strict=True)), "id long, length int")
      .coalesce(1).write.parquet(f"{path}/code"))
     order = ["doc_id", "n_tokens", F.xxhash64("payload")]
-    (_coded(tokenized, code).repartitionByRange(*order).sortWithinPartitions(*order)
+    (_coded(tokenized, code, kind).repartitionByRange(*order).sortWithinPartitions(*order)
      .mapInArrow(_blocks, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks"))
 
 
@@ -238,7 +248,7 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block["part"]] * len(counts), pa.int32()), pa.array(block["doc_ids"], pa.int64()),
                      pa.array(block["part_start"] + starts), pa.array(counts),
-                     pa.array([ids[4 * i:4 * j] for i, j in zip(starts, ends, strict=True)], pa.binary())],
+                     _cut(ids, 4 * np.append(starts, ends[-1:]))],
                     ["part", "doc_id", "start", "n_tokens", "ids"])
 
     decoded = blocks.mapInArrow(run, "part int, doc_id long, start long, n_tokens long, ids binary")

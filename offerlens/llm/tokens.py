@@ -1,7 +1,8 @@
 """Token ids of texts, from a tokenizer file of the ``tokenizers`` library.
 
-A single space between two visible characters always starts a new piece for a byte-level tokenizer, so a text's ids
-are the ids of its pieces in order. Most pieces recur, so each worker encodes a piece once and looks it up after.
+A byte-level tokenizer never joins a letter with the punctuation after it, nor anything with the white space after it.
+So a text can be cut there, and its ids are the ids of its pieces in order. Most pieces recur: each worker encodes a
+piece once and looks it up after.
 """
 
 from __future__ import annotations
@@ -23,12 +24,23 @@ _BYTES = np.random.default_rng(30_011).integers(1, 2**63, 256, dtype=np.uint64)
 _WIDE_BLANKS = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 
+def _among(characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode()))
+
+
+_BLANK, _LINE_BREAK, _CLOSING = _among(" \t\n\x0b\f\r"), _among("\n\r"), _among(".,;:!?)")
+_LETTER = _among("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
+
+
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """First bytes of the pieces: text starts, and single spaces between characters that surely aren't white space."""
-    around = np.concatenate([np.full(3, 0x20, np.uint8), data, np.full(1, 0x20, np.uint8)])
-    plain = around > 0x20
-    wide = _WIDE_BLANKS[around]
-    cut = (data == 0x20) & plain[2:-2] & ~wide[1:-3] & ~wide[:-4] & plain[4:] & ~wide[4:]
+    """First bytes of the pieces: text starts, white space after something else, closing punctuation after a letter, and
+    letters after a line break. A blank after a character that may be white space itself starts none."""
+    before = np.concatenate([np.full(3, 0x20, np.uint8), data[:-1]])[:len(data) + 2]
+    last = before[2:]
+    wide = _WIDE_BLANKS[before]
+    cut = _BLANK[data] & (last > 0x20) & ~wide[1:-1] & ~wide[:-2]
+    cut |= _CLOSING[data] & _LETTER[last]
+    cut |= _LETTER[data] & _LINE_BREAK[last]
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
     return np.flatnonzero(cut)
 
@@ -63,7 +75,8 @@ class PieceEncoder:
                                            return_inverse=True)
         if len(self.keys) + len(keys) > MAX_PIECES:
             self._forget()
-        new = ~np.isin(keys, self.keys, assume_unique=True)
+        at = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
+        new = self.keys[at] != keys if len(self.keys) else np.ones(len(keys), bool)
         if new.any():
             raw = data.tobytes()
             self._learn(keys[new], [raw[firsts[i]:ends[i]].decode() for i in examples[new]])
@@ -78,6 +91,11 @@ class PieceEncoder:
 encoder = lru_cache(maxsize=1)(PieceEncoder)
 
 
+def id_type(tokenizer: str) -> str:
+    """The shortest little-endian integers that hold every id of the tokenizer."""
+    return "<u2" if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 else "<u4"
+
+
 def encode_texts(column: pa.Array, tokenizer: str, end_id: int):
     """Yield (first row, ids, offsets of each row's ids) for groups of rows; every row's ids close with ``end_id``."""
     for row, data, offsets in text_groups(column):

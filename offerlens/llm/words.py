@@ -48,11 +48,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def text_groups(column: pa.Array, group_bytes: int = GROUP_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (first row, bytes, row offsets into these bytes) for consecutive rows of a text column.
+    """Yield (first row, bytes, row offsets into these bytes) for consecutive rows of a text or binary column.
 
-    A group holds at most ``group_bytes`` bytes unless one text alone is longer. A null text has no bytes.
+    A group holds at most ``group_bytes`` bytes unless one row alone is longer. A null has no bytes.
     """
-    column = column.cast(pa.large_string()).fill_null("")
+    column = column.cast(pa.large_binary()).fill_null(b"")
     if not len(column):
         return
     _, offsets, data = column.buffers()
