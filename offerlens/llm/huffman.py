@@ -27,7 +27,7 @@ from offerlens.llm.words import text_groups
 #: Ids between two checkpoints of a document.
 INTERVAL = 256
 #: A block takes documents until it has this many ids; a longer document has a block of its own.
-BLOCK_IDS = 1 << 18
+BLOCK_IDS = 1 << 20
 
 
 def code_lengths(counts: np.ndarray, limit: int) -> np.ndarray:
@@ -73,11 +73,11 @@ class Code:
         lengths[self.ids] = self.lengths
         return codes, lengths
 
-    def decoder(self) -> tuple[np.ndarray, np.ndarray]:
-        """Id and length for every pattern of the next ``longest`` bits."""
-        free = (1 << self.longest) - int(self.spans.sum())
-        return (np.append(np.repeat(self.ids, self.spans), np.zeros(free, np.int64)),
-                np.append(np.repeat(self.lengths, self.spans), np.ones(free, np.int64)))
+    def decoder(self) -> np.ndarray:
+        """For every pattern of the next ``longest`` bits, the id times 64 plus the length of its code."""
+        table = np.ones(1 << self.longest, np.int64)
+        table[:self.spans.sum()] = np.repeat(self.ids << 6 | self.lengths, self.spans)
+        return table
 
 
 def pack_bits(codes: np.ndarray, lengths: np.ndarray, starts: np.ndarray, n_bytes: int) -> bytes:
@@ -91,21 +91,21 @@ def pack_bits(codes: np.ndarray, lengths: np.ndarray, starts: np.ndarray, n_byte
     return joined.astype(np.uint32).astype(">u4").tobytes()[:n_bytes]
 
 
-def unpack_ids(payload: bytes, checkpoints: np.ndarray, counts: np.ndarray, decoder, longest: int) -> np.ndarray:
+def unpack_ids(payload: bytes, checkpoints: np.ndarray, counts: np.ndarray, decoder: np.ndarray,
+               longest: int) -> np.ndarray:
     """Decode ``counts[i]`` ids from bit ``checkpoints[i]`` on, for all i side by side; returns the ids in order."""
     data = np.frombuffer(payload + bytes(8), np.uint8).astype(np.int64)
     window = (data[:-4] << 32) | (data[1:-3] << 24) | (data[2:-2] << 16) | (data[3:-1] << 8) | data[4:]
-    symbols, lengths = decoder
     order = np.argsort(-counts, kind="stable")
     at, left, first = checkpoints[order].astype(np.int64), counts[order], (np.cumsum(counts) - counts)[order]
-    ids = np.zeros(int(counts.sum()), np.uint32)
+    found = np.zeros(int(counts.sum()), np.int64)
     for step in range(int(counts.max(initial=0))):
         live = int(np.searchsorted(-left, -step, "left"))
         at, first = at[:live], first[:live]
         pattern = (window[at >> 3] >> (40 - longest - (at & 7))) & ((1 << longest) - 1)
-        ids[first + step] = symbols[pattern]
-        at = at + lengths[pattern]
-    return ids
+        found[first + step] = entry = decoder[pattern]
+        at = at + (entry & 63)
+    return (found >> 6).astype(np.uint32)
 
 
 def _spread(counts: np.ndarray) -> np.ndarray:
@@ -164,14 +164,15 @@ def _coded(tokenized: DataFrame, code: Code, kind: str) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum(bits)])
                 size = (np.diff(ends[firsts]) + 7) // 8
                 at = np.concatenate([[0], np.cumsum(size)])
-                own = ends[:-1] - np.repeat(ends[firsts[:-1]], counts)
-                payload = pack_bits(codes[ids], bits, own + np.repeat(8 * at[:-1], counts), int(at[-1]))
-                step = np.arange(len(ids)) - np.repeat(firsts[:-1], counts)
-                marks = own[step % INTERVAL == 0].astype("<i8")
-                mark_at = np.concatenate([[0], np.cumsum(-(-counts // INTERVAL))]) * 8
+                payload = pack_bits(codes[ids], bits, ends[:-1] + np.repeat(8 * at[:-1] - ends[firsts[:-1]], counts),
+                                    int(at[-1]))
+                marks = -(-counts // INTERVAL)
+                mark_at = np.concatenate([[0], np.cumsum(marks)])
+                marked = np.repeat(firsts[:-1] - INTERVAL * mark_at[:-1], marks) + INTERVAL * np.arange(mark_at[-1])
+                bits_before = (ends[marked] - np.repeat(ends[firsts[:-1]], marks)).astype("<i8")
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(row, len(counts)), batch["n_tokens"].slice(row, len(counts)),
-                     _cut(payload, at), _cut(marks.tobytes(), mark_at)],
+                     _cut(payload, at), _cut(bits_before.tobytes(), 8 * mark_at)],
                     ["doc_id", "n_tokens", "payload", "checkpoints"])
 
     return tokenized.mapInArrow(run, "doc_id long, n_tokens long, payload binary, checkpoints binary")
