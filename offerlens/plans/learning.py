@@ -23,8 +23,10 @@ from offerlens.sources import store
 
 KEY = ["person", "time", "offer_id"]
 
-# Boosted trees per model in these queries; depth follows the model (7 for the success model).
-TREES = 10
+# Most boosted trees per model; boosting stops earlier once held-out rows no longer gain.
+TREES = 200
+# The imputer's three-class gender model can't stop early, so its trees are few.
+IMPUTER_TREES = 20
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -90,10 +92,10 @@ def grid_search(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFra
     b = Build(spark, data_dir)
     train = success_rows(b).filter(F.col("split") == "train")
     folded = _stored(spark, splits.stratified_folds(train, KEY, "label", 3, seed), "folded-rows")
-    pipeline, _ = models.success_pipeline(b.catalogue.channel_columns)
+    pipeline, _ = models.success_pipeline(b.catalogue.channel_columns, stop_early=False)
     gbt = pipeline.getStages()[-1]
-    grid = (ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).addGrid(gbt.maxIter, [8])
-            .addGrid(gbt.subsamplingRate, [0.8]).addGrid(gbt.featureSubsetStrategy, ["all", "onethird"])
+    grid = (ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).addGrid(gbt.maxIter, [5, 10])
+            .addGrid(gbt.subsamplingRate, [0.6, 0.9]).addGrid(gbt.featureSubsetStrategy, ["all", "onethird"])
             .build())
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
@@ -124,13 +126,14 @@ def feature_importance(spark: SparkSession, data_dir: str, n: int = 20, trees: i
                                  "rank int, feature string, importance double")
 
 
-def impute_model(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+def impute_model(spark: SparkSession, data_dir: str, trees: int = IMPUTER_TREES) -> DataFrame:
     """Missing age, income and gender predicted from join-date features by boosted trees fitted on training rows;
-    known values stay; the fitted models are saved."""
+    known values stay; the fitted models are saved and reloaded before they fill."""
     rows = _stored(spark, success_rows(Build(spark, data_dir)), "success-rows")
     imputer = models.ModelImputer(trees=trees).fit(rows.filter(F.col("split") == "train"))
-    imputer.save(work_dir(spark, "model-imputer"))
-    return imputer.transform(rows).select(*KEY, "age", "income", "gender")
+    path = work_dir(spark, "model-imputer")
+    imputer.save(spark, path)
+    return models.ModelImputer.load(spark, path).transform(rows).select(*KEY, "age", "income", "gender")
 
 
 def profit_model(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
@@ -138,8 +141,9 @@ def profit_model(spark: SparkSession, data_dir: str, trees: int = TREES) -> Data
     training campaigns and saved; one row per test row."""
     rows = _stored(spark, profit_table(Build(spark, data_dir)), "profit-rows")
     model = models.ProfitModel(trees=trees).fit(rows.filter(F.col("split") == "train"))
-    model.save(work_dir(spark, "profit-model"))
-    scored = model.transform(rows.filter(F.col("split") == "test"))
+    path = work_dir(spark, "profit-model")
+    model.save(spark, path)
+    scored = models.ProfitModel.load(spark, path).transform(rows.filter(F.col("split") == "test"))
     return scored.select("person", "time", "sent_offer_id", "p_view", "profit_if_seen")
 
 
