@@ -23,24 +23,29 @@ from offerlens.plans.modeling import Z_COLUMNS
 from offerlens.plans.outcomes import WITH_BASE
 
 SEGMENT_FEATURES = list(_FEATURES)
+WITHOUT_GENDER = [c for c in _FEATURES if c != "gender"]
 Z4 = Z_COLUMNS
 Z3 = ["z_age", "z_income", "z_member"]
 
 
 class Segmentation:
-    """Training and all tuples of a build, with z-scores from the training tuples."""
+    """Training and all tuples of a build, with z-scores from the training tuples. Tuples are complete in
+    ``features`` and distinct; without gender among these, customers whose gender alone is missing take part."""
 
-    def __init__(self, b: Build):
-        self.b = b
+    def __init__(self, b: Build, features: list[str] = SEGMENT_FEATURES):
+        self.b, self.features = b, features
         rows = b.receivers
-        self.train = D.tuples_of(rows, F.col("time") < F.lit(TIME_LIMIT))
-        self.all = D.tuples_of(rows)
-        cols = ["age", "gender_code", "income", "member_epoch_days"]
-        self.scaler = PopulationScaler(inputCols=cols, outputCols=Z4).fit(
-            self.train.withColumn("gender_code", gender_code("gender")))
+        self.train = D.tuples_of(rows, F.col("time") < F.lit(TIME_LIMIT), features)
+        self.all = D.tuples_of(rows, features=features)
+        self.z_columns = Z4 if "gender" in features else Z3
+        self.scaler = PopulationScaler(inputCols=["gender_code" if c == "gender" else c for c in features],
+                                       outputCols=self.z_columns).fit(self._coded(self.train))
+
+    def _coded(self, tuples: DataFrame) -> DataFrame:
+        return tuples.withColumn("gender_code", gender_code("gender")) if "gender" in self.features else tuples
 
     def z(self, tuples: DataFrame) -> DataFrame:
-        return self.scaler.transform(tuples.withColumn("gender_code", gender_code("gender"))).drop("gender_code")
+        return self.scaler.transform(self._coded(tuples)).drop("gender_code")
 
     @property
     def train_z(self) -> DataFrame:
@@ -52,8 +57,8 @@ class Segmentation:
 
     def unseen_z(self) -> DataFrame:
         """Tuples of test receipts that are not training tuples."""
-        test = D.tuples_of(self.b.receivers, F.col("time") >= F.lit(TIME_LIMIT))
-        return self.z(test.join(self.train, SEGMENT_FEATURES, "left_anti"))
+        test = D.tuples_of(self.b.receivers, F.col("time") >= F.lit(TIME_LIMIT), self.features)
+        return self.z(test.join(self.train, self.features, "left_anti"))
 
 
 def segment_kmeans(spark: SparkSession, data_dir: str, k: int = 8, seed: int = SEED) -> DataFrame:
@@ -65,19 +70,14 @@ def segment_kmeans(spark: SparkSession, data_dir: str, k: int = 8, seed: int = S
 
 def segment_gmm(spark: SparkSession, data_dir: str, k: int = 3, seed: int = SEED) -> DataFrame:
     """Gaussian mixture segments without gender: the most likely component of each tuple, and its probability."""
-    s = Segmentation(Build(spark, data_dir))
-    cols3 = ["age", "income", "member_epoch_days"]
-    train3 = s.train_z.select(*cols3, *Z3).dropDuplicates(cols3)
-    model = G.fit_gmm(train3, Z3, k, seed)
-    all3 = s.all_z.select(*cols3, *Z3).dropDuplicates(cols3)
-    return G.gmm_labels(model, all3, Z3).select(*cols3, "label", "probability")
+    s = Segmentation(Build(spark, data_dir), WITHOUT_GENDER)
+    model = G.fit_gmm(s.train_z, Z3, k, seed)
+    return G.gmm_labels(model, s.all_z, Z3).select(*WITHOUT_GENDER, "label", "probability")
 
 
 def gmm_aic(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (3, 16), seed: int = SEED) -> DataFrame:
     """Akaike criterion of Gaussian mixtures on the tuples without gender, one row per number of components."""
-    s = Segmentation(Build(spark, data_dir))
-    cols3 = ["age", "income", "member_epoch_days"]
-    train3 = s.train_z.select(*cols3, *Z3).dropDuplicates(cols3).cache()
+    train3 = Segmentation(Build(spark, data_dir), WITHOUT_GENDER).train_z.cache()
     rows = []
     for k in ks:
         ll, p, aic = G.gmm_aic(G.fit_gmm(train3, Z3, k, seed), len(Z3))
@@ -107,19 +107,18 @@ def knn_assign(spark: SparkSession, data_dir: str, eps: float = 0.3, min_points:
     return G.knn_labels(labelled, s.unseen_z(), Z4, k).select(*SEGMENT_FEATURES, "label")
 
 
-def _attach(outcomes: DataFrame, labels: DataFrame, names: list[str]) -> DataFrame:
-    return outcomes.select("person", "time", "offer_id", *SEGMENT_FEATURES).join(
-        labels.select(*SEGMENT_FEATURES, *names), SEGMENT_FEATURES, "left").select("person", "time", "offer_id", *names)
+def _attach(outcomes: DataFrame, labels: DataFrame, names: list[str], features: list[str] = SEGMENT_FEATURES
+            ) -> DataFrame:
+    return outcomes.select("person", "time", "offer_id", *features).join(
+        labels.select(*features, *names), features, "left").select("person", "time", "offer_id", *names)
 
 
 def _label_all(s: Segmentation, train_labels: DataFrame, names: list[str]) -> DataFrame:
     """Labels of training tuples, extended to unseen tuples by kNN, one column per labelling; the neighbour
     search runs once for all labellings."""
-    parts = train_labels.select(*SEGMENT_FEATURES, *names)
-    if not names:
-        return parts
-    extended = G.knn_labels(train_labels.select(*SEGMENT_FEATURES, *Z4, *names), s.unseen_z(), Z4, label=names) \
-        .select(*SEGMENT_FEATURES, *names)
+    parts = train_labels.select(*s.features, *names)
+    extended = G.knn_labels(train_labels.select(*s.features, *s.z_columns, *names), s.unseen_z(), s.z_columns,
+                            order=s.features, label=names).select(*s.features, *names)
     return parts.unionByName(extended)
 
 
@@ -142,22 +141,22 @@ def segment_features_3d(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     """Segment labels without gender (k-means 3, Ward 3/9/19, mixtures 3/16, DBSCAN 0.2/20 and 0.5/100)
     attached to every offer sent."""
     b = Build(spark, data_dir)
-    s = Segmentation(b)
+    s = Segmentation(b, WITHOUT_GENDER)
     train = s.train_z.cache()
     km = G.fit_kmeans(train, Z3, 3, seed)
-    ward = G.ward_segments(train, Z3, [3, 9, 19]).select(*SEGMENT_FEATURES, "ward_3", "ward_9", "ward_19")
-    db1 = G.dbscan(train, Z3, 0.2, 20).select(*SEGMENT_FEATURES, F.col("label").alias("dbscan_0_2"))
-    db2 = G.dbscan(train, Z3, 0.5, 100).select(*SEGMENT_FEATURES, F.col("label").alias("dbscan_0_5"))
-    labelled = train.join(ward, SEGMENT_FEATURES).join(db1, SEGMENT_FEATURES).join(db2, SEGMENT_FEATURES)
+    ward = G.ward_segments(train, Z3, [3, 9, 19]).select(*WITHOUT_GENDER, "ward_3", "ward_9", "ward_19")
+    db1 = G.dbscan(train, Z3, 0.2, 20, WITHOUT_GENDER).select(*WITHOUT_GENDER, F.col("label").alias("dbscan_0_2"))
+    db2 = G.dbscan(train, Z3, 0.5, 100, WITHOUT_GENDER).select(*WITHOUT_GENDER, F.col("label").alias("dbscan_0_5"))
+    labelled = train.join(ward, WITHOUT_GENDER).join(db1, WITHOUT_GENDER).join(db2, WITHOUT_GENDER)
     names = ["ward_3", "ward_9", "ward_19", "dbscan_0_2", "dbscan_0_5"]
     spread = _label_all(s, labelled, names)
     all_z = s.all_z
-    labels = G.kmeans_labels(km, all_z, Z3, "kmeans_3").select(*SEGMENT_FEATURES, *Z3, "kmeans_3")
+    labels = G.kmeans_labels(km, all_z, Z3, "kmeans_3").select(*WITHOUT_GENDER, *Z3, "kmeans_3")
     for k in (3, 16):
         g = G.fit_gmm(train, Z3, k, seed)
         labels = G.gmm_labels(g, labels, Z3, f"gmm_{k}").drop("probability")
-    labels = labels.drop(*Z3).join(spread, SEGMENT_FEATURES, "left")
-    return _attach(b.receivers, labels, ["kmeans_3", *names, "gmm_3", "gmm_16"])
+    labels = labels.drop(*Z3).join(spread, WITHOUT_GENDER, "left")
+    return _attach(b.receivers, labels, ["kmeans_3", *names, "gmm_3", "gmm_16"], WITHOUT_GENDER)
 
 
 ATTACH_SEGMENTS_SQL = WITH_BASE + """
