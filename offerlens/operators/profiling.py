@@ -140,10 +140,11 @@ def distinct_counts(events: DataFrame, profile: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def approx_distinct_counts(events: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct persons per (hour, kind) with HyperLogLog++ (relative standard deviation ``rsd``)."""
+def approx_distinct_counts(events: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Approximate distinct persons per (hour, kind) from sketches of ``2**lg_k`` registers, which keep small sets as
+    they are: counts below 100 are exact, larger ones have a standard error of about 1.6 %."""
     return (events.groupBy("time", "event")
-            .agg(F.approx_count_distinct("person", rsd).cast("bigint").alias("approx_persons")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("person", lg_k)).cast("bigint").alias("approx_persons")))
 
 
 def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -138,6 +138,11 @@ def complete_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.complete_profiles(Build(spark, data_dir).receivers)
 
 
+def _receipt_keys(b: Build) -> DataFrame:
+    """Keys of the outcome table: every receipt has one outcome, so nothing needs to be attributed."""
+    return attribution.receipts(b.events, b.catalogue).select("person", "time", "offer_id")
+
+
 TIME_SPLIT_SQL = WITH_BASE + """
 SELECT person, time, offer_id, CASE WHEN time < 450 THEN 'train' ELSE 'test' END AS split FROM outcomes
 """
@@ -145,8 +150,7 @@ SELECT person, time, offer_id, CASE WHEN time < 450 THEN 'train' ELSE 'test' END
 
 def time_split(spark: SparkSession, data_dir: str, limit: int = 450) -> DataFrame:
     """Outcome keys split into train and test at a receipt hour."""
-    a = Build(spark, data_dir).attributed.select("person", "time", "offer_id")
-    return splits.time_split(a, limit)
+    return splits.time_split(_receipt_keys(Build(spark, data_dir)), limit)
 
 
 TIME_SPLIT_THREE_WAY_SQL = WITH_BASE + """
@@ -158,8 +162,7 @@ FROM outcomes
 
 def time_split_three_way(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome keys split into train, validation and test by receipt hour."""
-    a = Build(spark, data_dir).attributed.select("person", "time", "offer_id")
-    return splits.time_split_three_way(a)
+    return splits.time_split_three_way(_receipt_keys(Build(spark, data_dir)))
 
 
 def _train_keys(b: Build) -> DataFrame:

@@ -1,8 +1,8 @@
 """Validation of delivered raw event lines.
 
 A line is valid when, with surrounding white space removed, it is a JSON object with a string ``person``, a
-string ``event``, an integer ``time`` and an object ``value``. Value fields ``offer id`` and ``offer_id`` are read
-as text, ``amount`` and ``reward`` as numbers; absent fields are null and other keys are ignored. Text is kept as
+string ``event``, an integer ``time`` and an object ``value``. Its fields ``offer id`` and ``offer_id`` must be text,
+``amount`` and ``reward`` numbers; absent fields are null and other keys are ignored. Text is kept as
 it is. Lines are parsed to Spark's VARIANT type, whose value types are exact, so a number where text belongs, a
 time written as text or a truncated line is caught rather than coerced.
 """
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 EVENT_COLUMNS = ["person", "event", "time", "offer_id_spaced", "offer_id", "amount", "reward"]
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_NUMBER = "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT|VOID)$"
+_TEXT = "^(STRING|VOID)$"
 
 
 def _type_of(v: Column, path: str) -> Column:
@@ -35,6 +37,9 @@ def parse_feed(feed: DataFrame) -> DataFrame:
               .when(F.coalesce(event_t, F.lit("")) != "STRING", "bad_event")
               .when(~F.coalesce(time_t, F.lit("")).isin(*_INTEGER_TYPES), "bad_time")
               .when(~F.coalesce(value_t, F.lit("")).startswith("OBJECT"), "bad_value"))
+    for path, name, types in (("$.value['offer id']", "offer_id", _TEXT), ("$.value.offer_id", "offer_id", _TEXT),
+                              ("$.value.amount", "amount", _NUMBER), ("$.value.reward", "reward", _NUMBER)):
+        reason = reason.when(~F.coalesce(_type_of(v, path), F.lit("VOID")).rlike(types), f"bad_{name}")
     return parsed.select(
         "feed_id", "batch_id", "arrived_at",
         F.try_variant_get(v, "$.person", "string").alias("person"),

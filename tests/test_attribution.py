@@ -23,11 +23,11 @@ GOLDEN_COLUMNS = ["person", "time", "offer_id", "completed", "expected_finish",
                   "spent_until_complete"]
 
 EDGE = """
-D,0,o4,1,180,174,1,1,20,20,15,0,0
-D,168,o4,1,180,174,1,1,20,20,15,1,1
-E,336,o0,0,504,414,0,0,0,6,6,0,0
+D,0,long,1,180,174,1,1,20,20,16,0,0
+D,168,long,1,180,174,1,1,20,20,16,1,1
+E,336,week,0,504,414,0,0,0,6,6,0,0
 E,408,o8,1,528,414,1,0,6,6,1,1,0
-F,0,o1,1,0,0,1,1,12,3,-7,0,0
+F,0,gift,1,0,0,1,1,12,3,-5,0,0
 G,0,o8,0,120,,0,0,0,5,5,0,0
 """
 

@@ -23,16 +23,16 @@ def test_approx_distinct_counts_within_error(spark):
     rng = np.random.default_rng(5)
     rows = []
     truth = {}
-    for hour, n in ((0, 3000), (6, 40), (12, 1)):
+    for hour, n in ((0, 3000), (6, 40), (12, 1), (18, 0), *((24 + n, n) for n in range(60, 100))):
         people = [f"p{i}" for i in range(n)]
         truth[hour] = n
         # Every person appears one to three times, plus a row with no person.
         rows += [(hour, "transaction", p) for p in people for _ in range(int(rng.integers(1, 4)))]
         rows.append((hour, "transaction", None))
     df = spark.createDataFrame(rows, "time bigint, event string, person string")
-    got = {r["time"]: r["approx_persons"] for r in profiling.approx_distinct_counts(df, rsd=0.02).collect()}
+    got = {r["time"]: r["approx_persons"] for r in profiling.approx_distinct_counts(df).collect()}
     for hour, n in truth.items():
-        assert abs(got[hour] - n) <= max(1, 4 * 0.02 * n)
+        assert got[hour] == n if n < 100 else abs(got[hour] - n) <= 4 * 0.02 * n
 
 
 def test_approx_quantiles_rank_error(spark):
@@ -260,3 +260,16 @@ def test_cluster_sweep_does_not_depend_on_parallel_fits(spark, sf0001):
         assert a["silhouette"] == pytest.approx(b["silhouette"], rel=1e-9)
         assert a["sse"] == pytest.approx(b["sse"], rel=1e-9)
         assert a["best"] == b["best"]
+
+
+def test_model_imputer_fills_people_without_a_profile_and_reloads(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    rows = [(i, int(rng.integers(20, 80)), float(rng.integers(30, 90) * 1000), "MFO"[i % 3], 17_000 + i * 7)
+            for i in range(90)] + [(90, None, None, None, None), (91, None, None, None, 17_100)]
+    df = spark.createDataFrame(rows, "i int, age int, income double, gender string, member_epoch_days int")
+    model = models.ModelImputer(trees=2, max_depth=2).fit(df)
+    model.save(spark, str(tmp_path / "imputer"))
+    filled, again = ([tuple(r) for r in m.transform(df).select("i", "age", "income", "gender", "member_epoch_days")
+                      .orderBy("i").collect()] for m in (model, models.ModelImputer.load(spark, str(tmp_path / "imputer"))))
+    assert filled == again and all(v is not None for r in filled for v in r[:4])
+    assert filled[90][4] is None

@@ -226,3 +226,14 @@ def test_knn_votes_several_labellings_in_one_search(spark):
     for name, pos in (("a", 0), ("b", 1)):
         one = segments.knn_labels(labelled.withColumnRenamed(name, "label"), queries, ["x", "y"], 5, 0.25, ["i"])
         assert {r["i"]: r["label"] for r in one.collect()} == {i: v[pos] for i, v in both.items()}
+
+
+def test_feed_lines_with_wrong_value_types_are_rejected(spark):
+    value = '{"person": "a", "event": "transaction", "time": 1, "value": %s}'  # lines made up for the test
+    values = {'{"amount": 7.5, "reward": 2}': None, '{"amount": null}': None, '{"amount": "7.5"}': "bad_amount",
+              '{"offer id": 42}': "bad_offer_id", '{"offer_id": true}': "bad_offer_id", '{"reward": "x"}': "bad_reward"}
+    lines = spark.createDataFrame([(i, value % v) for i, v in enumerate(values)], "feed_id bigint, payload string")
+    lines = lines.selectExpr("feed_id", "0L AS batch_id", "timestamp_ntz'2020-01-01 00:00:00' AS arrived_at", "payload")
+    from offerlens.sources.feed import parse_feed
+    found = {r["feed_id"]: r["reason"] for r in parse_feed(lines).collect()}
+    assert found == dict(enumerate(values.values()))
