@@ -57,9 +57,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = private.find_private(_documents(spark, data_dir))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     kinds = ("email", "ip", "card", "phone")
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    of = lambda *names: F.filter("spans", lambda s: s.kind.isin(*names))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
     return found.select("doc_id", *counts,
-                        F.sha2(listed(F.filter("spans", lambda s: s.kind.isin(*kinds))), 256).alias("base_sha256"),
+                        F.sha2(listed(of(*kinds)), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
 
 
