@@ -162,6 +162,16 @@ def receipt_demographics(events: DataFrame, people: DataFrame, cat: Catalogue) -
     return receipts(events, cat).select(*KEY).join(p, "person", "left")
 
 
+def with_features(receipts: DataFrame, people: DataFrame, cat: Catalogue) -> DataFrame:
+    """Receipts of known offers with the offer's columns and the customer's cleaned profile; customers without a
+    profile stay, with unknown demographics."""
+    offers = cat.small().select(F.col("id").alias("offer_id"), "offer_type", "difficulty", "duration",
+                                F.col("reward").alias("reward_t"), *cat.channel_columns)
+    p = people.withColumnRenamed("id", "person")
+    return (receipts.join(offers, "offer_id", "inner").join(p, "person", "left")
+            .withColumn("missing_demographics", F.coalesce("missing_demographics", F.lit(1)).cast("int")))
+
+
 def offer_outcomes(attributed: DataFrame, people: DataFrame, cat: Catalogue, view_match: str = "any",
                    extra: tuple[str, ...] = ()) -> DataFrame:
     """The outcome table: one row per receipt with customer, offer, funnel and money columns.
@@ -177,12 +187,7 @@ def offer_outcomes(attributed: DataFrame, people: DataFrame, cat: Catalogue, vie
              .withColumnRenamed("view_time_same", "view_time")
              .withColumnRenamed("viewed_same", "viewed")
              .withColumnRenamed("success_same", "success"))
-    offers = cat.small().select(F.col("id").alias("offer_id"), "offer_type", "difficulty", "duration",
-                                F.col("reward").alias("reward_t"), *cat.channel_columns)
-    p = people.withColumnRenamed("id", "person")
-    out = a.join(offers, "offer_id", "inner").join(p, "person", "left")
-    out = out.withColumn("missing_demographics", F.coalesce("missing_demographics", F.lit(1)).cast("int"))
-    return out.select(*outcome_columns(cat), *extra)
+    return with_features(a, people, cat).select(*outcome_columns(cat), *extra)
 
 
 def forward_names(forward_hours: int = FORWARD_HOURS) -> tuple[str, str]:

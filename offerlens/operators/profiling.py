@@ -78,6 +78,29 @@ def spend_by_offer(forward: DataFrame, offers: DataFrame, spend_col: str = "spen
         F.round(F.col("total").cast("double") / F.col("n"), 4).alias("mean"))
 
 
+def offer_lift(outcomes: DataFrame, offers: DataFrame, profit: str = "profit_10_days") -> DataFrame:
+    """Per offer, the mean forward profit of receipts that were seen minus that of unseen ones.
+
+    Receipts are compared within their campaign (``time``), and campaigns weigh as their seen receipts do. A campaign
+    without receipts on both sides is left out; an offer without any campaign left has counts of 0 and no lift.
+    """
+    y = F.col(profit).cast("double")
+    sides = {"seen": F.when(F.col("viewed") == 1, y), "unseen": F.when(F.col("viewed") == 0, y)}
+    campaigns = outcomes.groupBy("offer_id", "time").agg(*[
+        f(v).alias(f"{name}_{s}") for s, v in sides.items() for name, f in (("n", F.count), ("m", F.avg), ("v", F.var_samp))
+    ]).where("n_seen > 0 and n_unseen > 0")
+    # Weights are divided by all seen receipts of the offer after the sums.
+    n = F.col("n_seen")
+    error = n * n * (F.col("v_seen") / n + F.col("v_unseen") / F.col("n_unseen"))
+    found = campaigns.groupBy("offer_id").agg(
+        F.sum("n_seen").alias("n_seen"), F.sum("n_unseen").alias("n_unseen"), F.count("*").alias("n_campaigns"),
+        F.sum(n * (F.col("m_seen") - F.col("m_unseen"))).alias("difference"),
+        F.when(F.min(F.least("n_seen", "n_unseen")) > 1, F.sqrt(F.sum(error))).alias("error"))
+    return offers.select(F.col("id").alias("offer_id")).join(found, "offer_id", "left").select(
+        "offer_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_seen", "n_unseen", "n_campaigns")],
+        (F.col("difference") / F.col("n_seen")).alias("lift"), (F.col("error") / F.col("n_seen")).alias("std_error"))
+
+
 def null_profile(people: DataFrame, columns: tuple[str, ...] = ("id", "gender", "age", "income",
                                                                  "became_member_on")) -> DataFrame:
     """Null count and share per column, and how many rows carry each number of nulls."""

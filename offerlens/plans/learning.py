@@ -1,11 +1,11 @@
-"""Model queries: the offer-success classifier and its validation, the model imputer, the two-part profit model,
-a bootstrap interval of the profit error, and the whole dataset build."""
+"""Model queries: the offer-success classifier, its validation and its use on new offers, the model imputer, the
+two-part profit model and the campaign planned with it, a bootstrap interval of the profit error, and the whole dataset
+build."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from offerlens.config import NO_OFFER, SEED
 from offerlens.functions.columns import seeded_unit
-from offerlens.operators import attribution, history, metrics, models, splits
+from offerlens.operators import attribution, history, metrics, models, policy, splits
 from offerlens.operators import datasets as D
 from offerlens.operators.policy import income_band
 from offerlens.plans.context import Build
 from offerlens.plans.datasets import profit_table, success_rows
 from offerlens.session import work_dir
-from offerlens.sources import store
+from offerlens.sources import feed, store
 
 KEY = ["person", "time", "offer_id"]
 
@@ -42,19 +42,85 @@ def _f1_rows(scored: DataFrame, name: str) -> list[tuple[str, str, float]]:
             (name, "auc", float(auc))]
 
 
+def _saved_success_model(b: Build, rows: DataFrame, trees: int) -> models.SuccessModel:
+    """The success model fitted on the training rows, saved and reloaded."""
+    path = work_dir(b.spark, "success-model")
+    train = rows.filter(F.col("split") == "train")
+    models.SuccessModel.fit(train, b.catalogue.channel_columns, trees=trees).save(b.spark, path)
+    return models.SuccessModel.load(b.spark, path)
+
+
 def success_model(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Boosted-tree probability of offer success for the test rows, from a pipeline (imputer, encoder, trees)
     fitted on training rows, saved and reloaded before scoring."""
     b = Build(spark, data_dir)
     rows = _stored(spark, success_rows(b), "success-rows")
-    model, _ = models.fit_success(rows.filter(F.col("split") == "train"), b.catalogue.channel_columns, trees=trees)
-    path = work_dir(spark, "success-model")
-    model.write().overwrite().save(path)
-    reloaded = PipelineModel.load(path)
-    scored = models.probability_of_one(reloaded.transform(rows.filter(F.col("split") == "test")))
+    scored = _saved_success_model(b, rows, trees).transform(rows.filter(F.col("split") == "test"))
     return scored.select(*KEY, "label", "probability", "prediction")
 
 
+def score_new_offers(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+    """Chance of success of each newly delivered offer, from the saved success model: one row per distinct receipt of
+    a known offer among the valid feed lines, late ones included."""
+    b = Build(spark, data_dir)
+    model = _saved_success_model(b, _stored(spark, success_rows(b), "success-rows"), trees)
+    delivered = feed.as_log_rows(feed.valid_lines(feed.parse_feed(b.tables.event_feed)))
+    new = attribution.receipts(delivered, b.catalogue).select(*KEY)
+    return model.transform(attribution.with_features(new, b.people, b.catalogue)).select(
+        *KEY, "probability", "prediction")
+
+
+def success_evaluation(spark: SparkSession, data_dir: str, trees: int = TREES, seed: int = SEED) -> DataFrame:
+    """How well the success model predicts rows it has not seen: a random holdout, unseen customers and the final
+    test campaigns. Each scheme fits its own model, and both of its sides are scored."""
+    b = Build(spark, data_dir)
+    rows = _stored(spark, success_rows(b), "success-rows")
+    train = rows.filter(F.col("split") == "train")
+    schemes = {"holdout": splits.holdout(train, KEY, 0.3, seed), "customer": splits.customer_split(train, 0.7, seed),
+               "final": rows.withColumn("side", F.when(F.col("split") == "train", "fit").otherwise("test"))}
+    reports = []
+    for scheme, sided in schemes.items():
+        sided = _stored(spark, sided.replace({"holdout": "test"}, subset=["side"]), f"{scheme}-rows")
+        model = models.SuccessModel.fit(sided.filter(F.col("side") == "fit"), b.catalogue.channel_columns, trees=trees)
+        reports.append(_evaluated(spark, model, sided, "side", ["fit", "test"]).select(F.lit(scheme).alias("scheme"), "*"))
+    return reports[0].union(reports[1]).union(reports[2])
+
+
+def _evaluated(spark: SparkSession, model: models.SuccessModel, rows: DataFrame, side: str, sides: list[str]
+               ) -> DataFrame:
+    """Counts, rates and ROC area of the model's predictions, one row per side."""
+    scored = _stored(spark, model.transform(rows).select(side, "label", "prediction", "probability"), "scored-rows")
+    areas = spark.createDataFrame([(s, metrics.roc_area(scored.filter(F.col(side) == s))) for s in sides],
+                                  f"{side} string, auc double")
+    return metrics.binary_report(scored, side, sides).join(areas, side)
+
+
+def compare_feature_sets(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+    """Whether customer segments and offer history improve the success model: fitted before hour 370 on four growing
+    feature sets and validated on the campaigns up to hour 450."""
+    from offerlens.plans.segments import segment_features_3d, segment_features_4d
+    b = Build(spark, data_dir)
+    outcomes = b.stored_outcomes
+    four, three = segment_features_4d(spark, data_dir), segment_features_3d(spark, data_dir)
+    past, ratios = history.history_features(outcomes, b.catalogue, with_counts=True)
+    rows = splits.time_split_three_way(D.success_rows(outcomes, b.catalogue.channel_columns).drop("split"))
+    rows = _stored(spark, rows.filter(F.col("split") != "test").join(four, KEY, "left").join(three, KEY, "left")
+                   .join(past, KEY, "left"), "feature-set-rows")
+    labels_4d, labels_3d = four.columns[len(KEY):], three.columns[len(KEY):]
+    sets = {"base": {}, "segments_4d": {"categories": labels_4d}, "segments_3d": {"categories": labels_4d + labels_3d},
+            "history": {"categories": labels_4d + labels_3d, "extra": ratios}}
+    found = []
+    for name, more in sets.items():
+        model = models.SuccessModel.fit(rows.filter(F.col("split") == "train"), b.catalogue.channel_columns, trees=trees,
+                                        **more)
+        fit, val = _evaluated(spark, model, rows, "split", ["train", "validation"]).orderBy("split").collect()
+        found.append((name, fit["n"], val["n"], fit["f1"], val["f1"], val["auc"]))
+    best = max(found, key=lambda r: round(r[4], 9))[0]  # the first of equals, which is the smallest set
+    return spark.createDataFrame([(*r, int(r[0] == best)) for r in found],
+                                 "feature_set string, n_fit bigint, n_validation bigint, f1_fit double, "
+                                 "f1_validation double, auc_validation double, best int")
+
+
 def validate_time(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Success model fitted on receipts before hour 370, with F1, accuracy and AUC on both sides up to 450."""
     b = Build(spark, data_dir)
@@ -140,13 +206,26 @@ def profit_model(spark: SparkSession, data_dir: str, trees: int = TREES) -> Data
     """Two-part profit model: P(view) from the offer as sent and ten-day profit from the offer as seen, fitted on
     training campaigns and saved; one row per test row."""
     rows = _stored(spark, profit_table(Build(spark, data_dir)), "profit-rows")
-    model = models.ProfitModel(trees=trees).fit(rows.filter(F.col("split") == "train"))
-    path = work_dir(spark, "profit-model")
-    model.save(spark, path)
-    scored = models.ProfitModel.load(spark, path).transform(rows.filter(F.col("split") == "test"))
+    scored = _saved_profit_model(spark, rows, trees).transform(rows.filter(F.col("split") == "test"))
     return scored.select("person", "time", "sent_offer_id", "p_view", "profit_if_seen")
 
 
+def _saved_profit_model(spark: SparkSession, rows: DataFrame, trees: int) -> models.ProfitModel:
+    """The profit model fitted on the training rows, saved and reloaded."""
+    path = work_dir(spark, "profit-model")
+    models.ProfitModel(trees=trees).fit(rows.filter(F.col("split") == "train")).save(spark, path)
+    return models.ProfitModel.load(spark, path)
+
+
+def campaign_plan(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+    """The next campaign: for every customer with a profile, the offer with the highest expected ten-day profit under
+    the trained profit model, or none. All candidates' scores are stored per customer."""
+    b = Build(spark, data_dir)
+    model = _saved_profit_model(spark, _stored(spark, profit_table(b), "profit-rows"), trees)
+    candidates = policy.candidate_offers(b.catalogue.offers, b.catalogue.channel_columns)
+    return policy.plan_campaign(_stored(spark, policy.score_customers(b.people, candidates, model), "campaign-scores"))
+
+
 def _poisson(u, lam: float, k_max: int = 12):
     """Poisson(lam) draw from a uniform by inverting the distribution function."""
     import math

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlens.config import TRANSACTION
 from offerlens.functions import columns as C
-from offerlens.operators import profiling, series
+from offerlens.operators import attribution, profiling, series
 from offerlens.plans.context import Build
 from offerlens.plans.outcomes import BASE_CTES, WITH_BASE
 
@@ -69,6 +69,31 @@ def spend_by_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.spend_by_offer(b.forward, b.catalogue.small())
 
 
+OFFER_LIFT_SQL = WITH_BASE + """
+, c AS (
+  SELECT offer_id, time, count(*) FILTER (WHERE viewed = 1) AS c1, count(*) FILTER (WHERE viewed = 0) AS c0,
+         avg(CAST(profit_10_days AS DOUBLE)) FILTER (WHERE viewed = 1)
+           - avg(CAST(profit_10_days AS DOUBLE)) FILTER (WHERE viewed = 0) AS difference,
+         var_samp(CAST(profit_10_days AS DOUBLE)) FILTER (WHERE viewed = 1) AS v1,
+         var_samp(CAST(profit_10_days AS DOUBLE)) FILTER (WHERE viewed = 0) AS v0
+  FROM outcomes GROUP BY offer_id, time
+),
+w AS (SELECT *, c1 / sum(c1) OVER (PARTITION BY offer_id) AS weight FROM c WHERE c1 > 0 AND c0 > 0)
+SELECT p.id AS offer_id, CAST(coalesce(sum(c1), 0) AS BIGINT) AS n_seen, CAST(coalesce(sum(c0), 0) AS BIGINT) AS n_unseen,
+       count(w.time) AS n_campaigns, sum(weight * difference) AS lift,
+       CASE WHEN min(least(c1, c0)) > 1 THEN sqrt(sum(weight * weight * (v1 / c1 + v0 / c0))) END AS std_error
+FROM portfolio p LEFT JOIN w ON w.offer_id = p.id GROUP BY p.id
+"""
+
+
+def offer_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an offer pays: ten-day profit of customers who saw it against those who got it unseen, compared campaign
+    by campaign."""
+    b = Build(spark, data_dir)
+    _, profit = attribution.forward_names(b.forward_hours)
+    return profiling.offer_lift(b.outcomes_with_forward(), b.catalogue.offers, profit)
+
+
 NULL_PROFILE_SQL = "WITH " + BASE_CTES + """
 , z AS (
   SELECT CAST(id IS NULL AS INT) AS z_id, CAST(gender IS NULL AS INT) AS z_gender, CAST(age IS NULL AS INT) AS z_age,

@@ -5,16 +5,17 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.operators.encode import MedianModeImputer, SortedVocabularyEncoder
+from offerlens.operators.models import SuccessModel
 from offerlens.plans.context import Build
 from offerlens.plans.datasets import success_rows
 from offerlens.plans.outcomes import WITH_BASE
 from offerlens.session import work_dir
 from offerlens.sources import store
+from offerlens.sources.feed import transcript_rows
+from offerlens.sources.tables import read_json_lines
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +44,15 @@ def stage_store(spark: SparkSession, data_dir: str) -> DataFrame:
                                     F.sum("profit_in_duration").cast("decimal(18,2)").alias("profit"))
 
 
+def load_json_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load ``portfolio.json``, ``profile.json`` and ``transcript.json`` (JSON lines) of a folder: the catalogue and the
+    profiles are stored as tables, the events returned with their payload in columns."""
+    root = work_dir(spark, "json-tables")
+    for name in ("portfolio", "profile"):
+        store.write_table(read_json_lines(spark, folder, name), os.path.join(root, f"{name}.parquet"))
+    return transcript_rows(read_json_lines(spark, folder, "transcript"))
+
+
 CSV_EXPORT_SQL = WITH_BASE + """
 SELECT CAST(row_number() OVER (ORDER BY person, time, offer_id) AS INTEGER) AS ordinal, person, time, offer_id,
        completed, viewed, spent_in_duration, profit_in_duration
@@ -68,25 +78,19 @@ def csv_export(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return spark.read.schema(CSV_COLUMNS).option("header", True).csv(path)
 
 
-def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the encoder and imputer on training rows as one pipeline, save it, reload it and score the test rows.
+def model_store(spark: SparkSession, data_dir: str, trees: int = 20) -> DataFrame:
+    """Save the success model with its imputer, encoder and column list, reload it and score the test rows.
 
-    The result holds the test rows scored by the reloaded pipeline; scoring with the fitted pipeline before saving
-    must give the same rows.
+    Scoring with the fitted model before saving must give the same rows.
     """
-    rows = success_rows(Build(spark, data_dir))
-    pipeline = Pipeline(stages=[
-        MedianModeImputer(numericCols=["age", "income"], categoricalCols=["gender"], roundCols=["age"]),
-        SortedVocabularyEncoder(inputCols=["offer_type", "gender"], outputCols=["offer_type_code", "gender_code"]),
-    ])
-    fitted = pipeline.fit(rows.filter(F.col("split") == "train"))
-    path = work_dir(spark, "feature-pipeline")
-    fitted.write().overwrite().save(path)
-    reloaded = PipelineModel.load(path)
-    cols = ["person", "time", "offer_id", "age", "income", "gender", "offer_type_code", "gender_code"]
+    b = Build(spark, data_dir)
+    rows = store.write_table(success_rows(b), work_dir(spark, "success-rows"))
+    fitted = SuccessModel.fit(rows.filter(F.col("split") == "train"), b.catalogue.channel_columns, trees=trees)
+    path = work_dir(spark, "model-store")
+    fitted.save(spark, path)
+    cols = ["person", "time", "offer_id", "age", "income", "gender", "offer_type_code", "gender_code", "probability"]
     test = rows.filter(F.col("split") == "test")
-    before = fitted.transform(test).select(*cols)
-    after = reloaded.transform(test).select(*cols)
+    before, after = (m.transform(test).select(*cols) for m in (fitted, SuccessModel.load(spark, path)))
     if before.exceptAll(after).limit(1).count():
-        raise AssertionError("the reloaded pipeline scores differently")
+        raise AssertionError("the reloaded model scores differently")
     return after

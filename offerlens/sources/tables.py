@@ -71,6 +71,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_json_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one input table from ``<name>.json`` in ``folder``, one JSON object per line, with its declared schema.
+
+    A field that a line lacks is null, and a field that all lines lack still gives its column. Numbers where text
+    belongs, such as join dates, are read as their digits. A damaged line stops the job.
+    """
+    return spark.read.schema(SCHEMAS[name]).option("mode", "FAILFAST").json(os.path.join(folder, f"{name}.json"))
+
+
 @dataclass
 class Tables:
     """The input tables of one data folder, read lazily."""
