@@ -67,12 +67,15 @@ SELECT person, event, time, offer_id_spaced, offer_id, amount, reward FROM fe
 """
 
 
-def ingest_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new event log: the old log plus each distinct valid feed event once, from a restartable stream."""
+def ingest_event_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The new event log: the old log plus each distinct valid feed event once, from a restartable stream.
+
+    A run given the ``root`` folder of an earlier one goes on where that stopped.
+    """
     b = Build(spark, data_dir)
-    root = work_dir(spark, "event-log")
+    root = root or work_dir(spark, "event-log")
     base, fresh = os.path.join(root, "base"), os.path.join(root, "feed")
-    S.write_base_log(b.tables.transcript, base)
+    S.write_base_log(FD.transcript_rows(b.tables.transcript), base)
     S.ingest(spark, table_path(data_dir, "event_feed"), fresh, os.path.join(root, "quarantine"),
              os.path.join(root, "checkpoint"))
     return S.read_log(spark, base, fresh)
@@ -108,13 +111,14 @@ FROM outcomes
 """)
 
 
-def outcomes_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome table kept current as feed events arrive, touched customers merged in place."""
+def outcomes_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The outcome table kept current as feed events arrive: touched customers get new rows, the others keep theirs.
+
+    A run given the ``root`` folder of an earlier one goes on where that stopped.
+    """
     b = Build(spark, data_dir)
-    root = work_dir(spark, "outcomes-incremental")
-    table = S.incremental_outcomes(spark, b.tables.transcript, b.tables.portfolio,
-                                   table_path(data_dir, "event_feed"), root)
-    return spark.read.parquet(table).select(*S.INCREMENTAL_COLUMNS)
+    return S.incremental_outcomes(spark, b.tables.transcript, b.tables.portfolio, table_path(data_dir, "event_feed"),
+                                  root or work_dir(spark, "outcomes-incremental"))
 
 
 LATE_EVENT_REPORT_SQL = VALID_CTE + """
