@@ -1,8 +1,7 @@
 """Time series of the event log: exposure to offers, overlapping offers, spend per hour, and send cadence.
 
 Time is a whole number of hours since the experiment began. Series that need one row per customer and hour take
-the hours from the log itself; that vocabulary is small (a fixed grid of campaign weeks), is read once with a
-checked size, and is expanded per customer with ``explode`` rather than a join.
+the hours from the log itself.
 
 Interval lookups (which hours fall inside a window) are equi-joins on a coarse time bucket plus a range filter, so
 each interval meets only the hours of the buckets it spans instead of every hour of every customer.
@@ -16,17 +15,14 @@ from pyspark.sql import functions as F
 from offerlens.config import FORWARD_HOURS, NO_OFFER, RECEIVED, TRANSACTION
 from offerlens.functions.columns import money
 
-# Largest hour vocabulary that may be expanded per customer.
+# Hours that are sent to every task as one table; more of them are joined like any other table.
 MAX_HOURS = 100_000
 
 
-def hour_vocabulary(df: DataFrame, column: str = "time") -> list[int]:
-    """Distinct non-null hours of a column, sorted, read with a checked size."""
-    row = df.agg(F.count_distinct(column).alias("n")).first()
-    if row["n"] > MAX_HOURS:
-        raise ValueError(f"{row['n']} distinct hours; per-customer hour series support at most {MAX_HOURS}")
-    got = df.agg(F.array_sort(F.collect_set(column)).alias("h")).first()["h"]
-    return [int(h) for h in got]
+def hour_table(hours: DataFrame) -> tuple[DataFrame, int | None, int | None]:
+    """``hours`` (one row per distinct ``h``), marked for broadcast if its size allows it, and the first and last hour."""
+    size = hours.agg(F.count("h").alias("n"), F.min("h").alias("first"), F.max("h").alias("last")).first()
+    return F.broadcast(hours) if size["n"] <= MAX_HOURS else hours, size["first"], size["last"]
 
 
 def _bucket_range(start, end, width: int):
@@ -38,10 +34,10 @@ def hours_in_intervals(intervals: DataFrame, hours: DataFrame, start: str, end:
                        ) -> DataFrame:
     """Rows of ``intervals`` repeated once per hour ``h`` of ``hours`` with ``start <= h <= end``.
 
-    ``hours`` has one column ``h``. Both sides are keyed by time bucket; the hours side is small, and Spark
-    broadcasts it under its own size check.
+    ``hours`` has a column ``h`` and maybe others, which are kept. Both sides are keyed by time bucket. Take ``hours``
+    from ``hour_table``: while they are few, every task gets them all, and the intervals aren't shuffled.
     """
-    hb = hours.select("h", F.floor(F.col("h") / width).cast("bigint").alias("bucket"))
+    hb = hours.select("*", F.floor(F.col("h") / width).cast("bigint").alias("bucket"))
     ib = intervals.withColumn("bucket", _bucket_range(F.col(start), F.col(end), width))
     return (ib.join(hb, "bucket", "inner")
             .filter((F.col("h") >= F.col(start)) & (F.col("h") <= F.col(end)))
@@ -56,7 +52,7 @@ def exposure_series(events: DataFrame, receipts: DataFrame, window_hours: int =
     receipt of it has ``t <= h <= t + window_hours``. With ``viewed_only`` only viewed receipts open a window
     (``attributed`` gives ``viewed``); every person with a receipt still gets a row per hour.
     """
-    hours = events.select(F.col("time").alias("h")).distinct()
+    hours, lo, hi = hour_table(events.select(F.col("time").alias("h")).distinct())
     persons = receipts.select("person").distinct()
     opening = receipts
     if viewed_only:
@@ -70,8 +66,6 @@ def exposure_series(events: DataFrame, receipts: DataFrame, window_hours: int =
               .distinct())
 
     # Gaps between the person's windows. All windows have the same length, so they end in the order they start.
-    bounds = hours.agg(F.min("h").alias("lo"), F.max("h").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
     if lo is None:
         return active.limit(0)
     starts = windows.select("person", "t0").distinct()
@@ -140,26 +134,28 @@ def spend_series(events: DataFrame) -> DataFrame:
 
 
 def cumulative_spend(events: DataFrame) -> DataFrame:
-    """Running spend per buyer at every transaction hour, and its mean over all people of the log."""
+    """Running spend per buyer at every transaction hour, and its mean over all people of the log.
+
+    Totals are accumulated over the hours in which a buyer bought; each holds until the next one, and only then is
+    repeated for the hours between.
+    """
     n_people = count_persons(events)
-    buys = purchases(events)
-    cells = buys.groupBy("person", "time").agg(F.sum("amount").alias("spend"))
-    hours = hour_vocabulary(buys)
-    grid = (cells.select("person").distinct()
-            .select("person", F.explode(F.array(*[F.lit(h).cast("bigint") for h in hours])).alias("hour")))
-    filled = (grid.join(cells.withColumnRenamed("time", "hour"), ["person", "hour"], "left")
-              .withColumn("spend", F.coalesce("spend", F.lit(0).cast("decimal(18,2)"))))
-    running = filled.withColumn(
-        "running",
-        F.sum("spend").over(Window.partitionBy("person").orderBy("hour")
-                            .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    per_hour = cells.groupBy(F.col("time").alias("hour")).agg(F.sum("spend").alias("hour_spend"))
-    # The hour table is as small as the hour vocabulary; its running total is one short sorted pass.
-    avg = per_hour.select("hour", F.round(
-        F.sum("hour_spend").over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)).cast("double")
-        / F.lit(float(n_people)), 6).alias("avg_running"))
-    return (running.join(F.broadcast(avg), "hour", "left")
-            .select("person", "hour", F.col("running").cast("decimal(18,2)").alias("running"), "avg_running"))
+    cells = purchases(events).groupBy("person", "time").agg(F.sum("amount").alias("spend"))
+    per_hour = cells.groupBy(F.col("time").alias("h")).agg(F.sum("spend").alias("hour_spend"))
+    # One row per hour: its running total is one short sorted pass.
+    total = F.sum("hour_spend").over(Window.orderBy("h").rowsBetween(Window.unboundedPreceding, 0))
+    hours, first, last = hour_table(per_hour.select("h", F.round(
+        total.cast("double") / F.lit(float(n_people)), 6).alias("avg_running")))
+    w = Window.partitionBy("person").orderBy("time")
+    own = F.struct(F.col("time").alias("t0"), F.coalesce(F.lead("time").over(w) - 1, F.lit(last)).alias("t1"),
+                   F.sum("spend").over(w).cast("decimal(18,2)").alias("running"))
+    before = F.struct(F.lit(first).cast("bigint").alias("t0"), (F.col("time") - 1).alias("t1"),
+                      F.lit(0).cast("decimal(18,2)").alias("running"))
+    spans = (cells.select("person", F.when(F.row_number().over(w) == 1, F.array(before, own)).otherwise(F.array(own))
+                          .alias("spans"))
+             .select("person", F.inline("spans")).where("t0 <= t1"))
+    return hours_in_intervals(spans, hours, "t0", "t1").select(
+        "person", F.col("h").alias("hour"), "running", "avg_running")
 
 
 def event_volume(events: DataFrame) -> DataFrame:
