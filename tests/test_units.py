@@ -121,15 +121,12 @@ def _blobs(spark):
     return rows, spark.createDataFrame(rows, "i int, x double, y double")
 
 
-def test_dbscan_matches_brute_force(spark):
-    rows, df = _blobs(spark)
-    eps, min_points = 0.5, 5
-    got = {r["i"]: (r["core"], r["label"]) for r in segments.dbscan(df, ["x", "y"], eps, min_points, ["i"]).collect()}
-    xy = np.array([[x, y] for _, x, y in rows])
+def plain_dbscan(xy: np.ndarray, eps: float, min_points: int) -> list[tuple[int, int]]:
+    """Core flag and label of every point, from all distances."""
     d = np.sqrt(((xy[:, None, :] - xy[None, :, :]) ** 2).sum(-1))
     core = (d <= eps).sum(1) >= min_points
-    comp = -np.ones(len(rows), dtype=int)
-    for start in range(len(rows)):
+    comp = -np.ones(len(xy), dtype=int)
+    for start in range(len(xy)):
         if core[start] and comp[start] < 0:
             stack, comp[start] = [start], start
             while stack:
@@ -137,17 +134,44 @@ def test_dbscan_matches_brute_force(spark):
                 for b in np.where((d[a] <= eps) & core & (comp < 0))[0]:
                     comp[b] = start
                     stack.append(b)
-    roots = sorted(set(comp[core]))
-    number = {r: k for k, r in enumerate(roots)}
-    for i in range(len(rows)):
-        if core[i]:
-            want = number[comp[i]]
-        else:
-            near = [(d[i, j], number[comp[j]]) for j in range(len(rows)) if core[j] and d[i, j] <= eps]
-            want = min(near)[1] if near else -1
-        assert got[i] == (int(core[i]), want)
-    assert got[len(rows) - 1][1] == -1 and got[len(rows) - 2][1] == -1
-    assert len(roots) == 3
+    number = {r: k for k, r in enumerate(sorted(set(comp[core])))}
+    near = [min(((d[i, j], number[comp[j]]) for j in np.where(core & (d[i] <= eps))[0]), default=(0, -1))
+            for i in range(len(xy))]
+    return [(1, number[comp[i]]) if core[i] else (0, near[i][1]) for i in range(len(xy))]
+
+
+def found_dbscan(spark, xy: np.ndarray, eps: float, min_points: int) -> list[tuple[int, int]]:
+    cols = [f"x{i}" for i in range(xy.shape[1])]
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(xy)],
+                               "i int, " + ", ".join(f"{c} double" for c in cols))
+    return [(r["core"], r["label"]) for r in
+            segments.dbscan(df, cols, eps, min_points, ["i"]).orderBy("i").collect()]
+
+
+def test_dbscan_matches_brute_force(spark):
+    xy = np.array([[x, y] for _, x, y in _blobs(spark)[0]])
+    got = found_dbscan(spark, xy, 0.5, 5)
+    assert got == plain_dbscan(xy, 0.5, 5)
+    assert {label for _, label in got} == {-1, 0, 1, 2}
+
+
+def test_dbscan_of_full_cells_chains_and_grids(spark):
+    rng = np.random.default_rng(2)
+    # Dense rings close to each other, a chain with one gap, repeated points, and steps of exactly eps.
+    angle = rng.random(500) * 2 * np.pi
+    rings = np.stack([np.cos(angle), np.sin(angle)], 1) * np.where(np.arange(500) % 2, 2.0, 2.6)[:, None]
+    chain = np.array([[5 + 0.25 * i + 0.6 * (i > 20), 0.0] for i in range(40)])
+    steps = np.array([[x * 0.5, 8 + y * 0.5] for x in range(5) for y in range(4)])
+    xy = np.concatenate([rings, chain, steps, np.tile([[-9.0, 3.0]], (7, 1)), rng.normal(0, 3, (60, 2))])
+    got = found_dbscan(spark, xy, 0.5, 4)
+    assert got == plain_dbscan(xy, 0.5, 4)
+    assert len({label for _, label in got}) > 4
+
+
+def test_dbscan_in_four_dimensions_and_without_core_points(spark):
+    points = np.round(np.random.default_rng(6).normal(0, 1, (400, 4)), 1)
+    assert found_dbscan(spark, points, 0.8, 6) == plain_dbscan(points, 0.8, 6)
+    assert set(found_dbscan(spark, points[:20], 0.01, 3)) == {(0, -1)}
 
 
 def test_knn_matches_brute_force(spark):
