@@ -4,11 +4,9 @@ Runs on the small odd tables: nulls, repeated rows and repeated keys.
 """
 
 import importlib
-import os
 
 import pytest
 
-from conftest import data_root
 from oracle import assert_same
 
 MODULES = ["outcomes", "features", "datasets", "reports", "modeling", "policy", "feed", "storage", "segments"]
@@ -29,12 +27,10 @@ def _cases():
 CASES = _cases()
 
 
-@pytest.mark.parametrize("folder", ["odd"])
 @pytest.mark.parametrize("module,name", CASES)
-def test_query_matches_sql(spark, module, name, folder):
+def test_query_matches_sql(spark, odd, module, name):
     mod = importlib.import_module(f"offerlens.plans.{module}")
-    data_dir = os.path.join(data_root(), folder)
-    assert_same(getattr(mod, name)(spark, data_dir), data_dir, getattr(mod, name.upper() + "_SQL"))
+    assert_same(getattr(mod, name)(spark, odd), odd, getattr(mod, name.upper() + "_SQL"))
 
 
 def test_every_stated_query_is_covered():
