@@ -1,8 +1,9 @@
 """Token ids of texts, from a tokenizer file of the ``tokenizers`` library.
 
 A byte-level tokenizer never joins a letter with the punctuation after it, nor anything with the white space after it.
-So a text can be cut there, and its ids are the ids of its pieces in order. Most pieces recur: each worker encodes a
-piece once and looks it up after.
+It also keeps a line break before a letter apart from both the letter and the white space before it. So a text can be
+cut there, and its ids are the ids of its pieces in order. Most pieces recur: each worker encodes a piece once and looks
+it up after.
 """
 
 from __future__ import annotations
@@ -34,14 +35,19 @@ _LETTER = _among("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
 
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """First bytes of the pieces: text starts, white space after something else, closing punctuation after a letter, and
-    letters after a line break. A blank after a character that may be white space itself starts none."""
+    both a line break before a letter and that letter. Any other blank after a character that may be white space itself
+    starts none."""
     before = np.concatenate([np.full(3, 0x20, np.uint8), data[:-1]])[:len(data) + 2]
     last = before[2:]
     wide = _WIDE_BLANKS[before]
     cut = _BLANK[data] & (last > 0x20) & ~wide[1:-1] & ~wide[:-2]
     cut |= _CLOSING[data] & _LETTER[last]
-    cut |= _LETTER[data] & _LINE_BREAK[last]
-    cut[offsets[:-1][np.diff(offsets) > 0]] = True
+    texts = offsets[:-1][np.diff(offsets) > 0]
+    line = _LETTER[data] & _LINE_BREAK[last]
+    line[texts] = False  # the line break before it belongs to another text
+    cut |= line
+    cut[:-1] |= line[1:]
+    cut[texts] = True
     return np.flatnonzero(cut)
 
 

@@ -1,17 +1,20 @@
 import os
+import random
 from heapq import heappop, heappush
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from offerlens.llm import huffman
 from offerlens.llm.queries import tokenizer_json
 from offerlens.llm.storage import shared_path
+from offerlens.llm.tokens import encode_texts
 
 TEXTS = ["a b c", None, "", " ", "it's  a <|endoftext|> x", "é à　ü \n\n z", "a b c", "word " * 3000, "日本 語 ok",
-         "x  y", "tab\t and  two"]
+         "x  y", "tab\t and  two", "One.\n\nTwo", "a\n\n\nb"]
 
 
 def test_lengths_are_optimal_and_limited():
@@ -31,7 +34,7 @@ def test_lengths_are_optimal_and_limited():
 
 def test_files_give_back_every_id_in_order(spark, rows, monkeypatch):
     monkeypatch.setattr(huffman, "BLOCK_IDS", 20)
-    ids = [5, 3, None, 9, 1, 0, 5, 2, 8, 7, 6]
+    ids = [5, 3, None, 9, 1, 0, 5, 2, 8, 7, 6, 10, 11]
     path = shared_path(spark, "ids")
     docs = rows(*TEXTS, doc_id=ids, start=[0] * len(ids))
     huffman.write_ids(docs, path, tokenizer_json(os.environ["TOKENIZER_DIR"]), 2)
@@ -44,6 +47,17 @@ def test_files_give_back_every_id_in_order(spark, rows, monkeypatch):
     assert [r.n_tokens for r in got] == [len(x[1]) for x in want]
 
 
+def test_pieces_have_the_ids_of_whole_texts():
+    draw = random.Random(3)  # all texts here are made up
+    parts = ["\n", "\n", "\r\n", " ", "\t", "\u00a0", "\u3000", "\u2028", "\x85", "a", "Two", "é", "7", ".", "'s",
+             "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(8))) for _ in range(20_000)]
+    plain = Tokenizer.from_str(tokenizer_json())
+    for row, ids, firsts in encode_texts(pa.array(texts), tokenizer_json(), 2):
+        for i, (start, end) in enumerate(pairwise(firsts.tolist()), row):
+            assert ids[start:end].tolist() == plain.encode(texts[i], add_special_tokens=False).ids + [2], texts[i]
+
+
 def test_empty_table(spark, rows):
     path = shared_path(spark, "ids")
     huffman.write_ids(rows("a").limit(0), path, tokenizer_json(), 2)
