@@ -1,9 +1,9 @@
-"""Find licence notices in texts by an exact set-similarity join between the texts' lines and notice templates.
+"""Find licence notices in texts by an exact set-similarity join between runs of words and notice templates.
 
-A template matches every line that contains at least ``share`` of its words. Each template's words are ordered from
-rare to frequent in the whole corpus. A line with enough words in common must hold one of the first few, so only
-these words are looked up everywhere; lines that are too short or start too late in that order are left out, and the
-others are compared word by word.
+A template matches where a run of words, a little longer than itself, contains at least ``share`` of its words.
+Runs cross line breaks and comment signs, so wrapped notices count. Each template's
+words are ordered from rare to frequent in the whole corpus. A run with enough words in common must hold one of the
+first few, so only these words are looked up everywhere, and only the runs around them are compared word by word.
 """
 
 from __future__ import annotations
@@ -15,18 +15,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.llm.words import ALPHANUMERIC, run_hashes, text_groups, word_hashes, word_spans
+from offerlens.llm.words import ALPHANUMERIC, text_groups, word_hashes
 
-#: Opening statements of common licences, each as one line, with the licence's label.
+#: Passages of common licences: the licence's label and the passage.
 TEMPLATES = (
     ("apache", "Licensed under the Apache License, Version 2.0"),
+    ("apache", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("apache", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+               "distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND"),
+    ("apache", "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, "
+               "irrevocable copyright license to reproduce, prepare Derivative Works of"),
+    ("bsd", "Released under the BSD License"),
+    ("bsd", "Licensed under the BSD License"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+            "following disclaimer"),
+    ("bsd", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+            "following disclaimer in the documentation and/or other materials provided with the distribution"),
+    ("bsd", "may be used to endorse or promote products derived from this software without specific prior written "
+            "permission"),
+    ("bsd", "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED "
+            "WARRANTIES"),
     ("cc", "This work is licensed under a Creative Commons Attribution International License"),
     ("cc", "Licensed under CC BY-NC 4.0"),
+    ("cc", "To view a copy of this license, visit http://creativecommons.org/licenses/by/4.0/"),
+    ("cc", "You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution 4.0 "
+           "International Public License"),
     ("gpl", "This work is licensed under the GNU General Public License"),
     ("gpl", "This program is free software: you can redistribute it and/or modify"),
+    ("gpl", "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even "
+            "the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE"),
+    ("gpl", "The licenses for most software and other practical works are designed to take away your freedom to share "
+            "and change the works"),
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
+    ("mit", "to deal in the Software without restriction, including without limitation the rights to use, copy, "
+            "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial "
+            "portions of the Software"),
+    ("mit", "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, "
+            "WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE"),
 )
 #: Word sequences that name a licence wherever they stand.
 PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
@@ -55,39 +83,40 @@ def word_counts(docs: DataFrame, words: np.ndarray) -> dict[int, int]:
 
 
 class Templates:
-    """Templates with their distinct words from rare to frequent."""
+    """Templates with their distinct words, and the rare words by which they are found."""
 
     def __init__(self, templates, counts: dict[int, int], share: float):
-        self.labels = [label for label, _ in templates]
-        self.words = [sorted(set(_hashes(text).tolist()), key=lambda w: (counts.get(w, 0), w)) for _, text in templates]
-        self.needed = [ceil(share * len(words)) for words in self.words]
-        first = {}
-        for template, (words, needed) in enumerate(zip(self.words, self.needed, strict=True)):
-            for word in words[:len(words) - needed + 1]:
-                first.setdefault(word, []).append(template)
+        self.templates, first = [], {}
+        for number, (label, text) in enumerate(templates):
+            words = _hashes(text).tolist()
+            rare = sorted(set(words), key=lambda w: (counts.get(w, 0), w))
+            needed = ceil(share * len(rare))
+            self.templates.append((label, set(words), needed, ceil(len(words) / share)))
+            for word in rare[:len(rare) - needed + 1]:
+                first.setdefault(word, []).append(number)
         self.first = first
         self.probes = np.sort(np.array(list(first), np.uint64))
 
-    def matches(self, line: set[int], n_words: int, probes: set[int]):
-        """Label and share of each template that the line contains well enough."""
-        for template in {t for word in probes for t in self.first[word]}:
-            words, needed = self.words[template], self.needed[template]
-            if n_words < needed:
+    def matches(self, text: np.ndarray, place: int):
+        """Label and share of each template that a run of words with this place in it contains well enough."""
+        for number in self.first[int(text[place])]:
+            label, words, needed, length = self.templates[number]
+            near = text[max(0, place - length + 1):place + length].tolist()
+            if len(words.intersection(near)) < needed:
                 continue
-            start = next(i for i, word in enumerate(words) if word in line)
-            if len(words) - start < needed:
-                continue
-            common = sum(word in line for word in words[start:])
+            runs = (words.intersection(near[i:i + length]) for i in range(max(1, len(near) - length + 1)))
+            common = max(len(run) for run in runs)
             if common >= needed:
-                yield self.labels[template], common / len(words)
+                yield label, common / len(words)
 
 
 def find_licenses(docs: DataFrame, templates=TEMPLATES, phrases=PHRASES, share: float = 0.8) -> DataFrame:
     """Licences that each whole text names or quotes.
 
     Returns per row ``doc_id``, ``n_words``, ``places`` (word positions, from 0, at which a phrase starts, ascending),
-    ``named`` (labels of these phrases), ``quoted`` (labels of the templates that a line contains), both distinct and
-    sorted, and ``score``: 1 with a phrase, else the best template's share of words in one line, else 0.
+    ``named`` (labels of these phrases), ``quoted`` (labels of the templates that match), both distinct and sorted,
+    and ``score``: 1 with a phrase, else the best matching template's share of words in one run, else 0. A run has the
+    template's number of words divided by ``share``, rounded up, or all words of a shorter text.
 
     Words are runs of ASCII letters and digits and of non-ASCII characters; A-Z count as a-z. A null text has no
     words. Rows that share a ``doc_id`` stay separate; other columns are left out.
@@ -100,8 +129,7 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, phrases=PHRASES, share:
     def run(batches):
         for batch in batches:
             for row, data, offsets in text_groups(batch["text"]):
-                starts, ends, firsts = word_spans(data, offsets, ALPHANUMERIC)
-                words = run_hashes(ALPHANUMERIC[data], starts, ends)
+                words, firsts = word_hashes(data, offsets, ALPHANUMERIC)
                 rows = len(firsts) - 1
                 places, named, quoted, scores = ([[] for _ in range(rows)], [set() for _ in range(rows)],
                                                  [set() for _ in range(rows)], [0.0] * rows)
@@ -117,15 +145,11 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, phrases=PHRASES, share:
                         scores[i] = 1.0
                 at = np.minimum(np.searchsorted(known.probes, words), len(known.probes) - 1)
                 hits = np.flatnonzero(known.probes[at] == words)
-                breaks = np.union1d(np.flatnonzero(data == ord("\n")), offsets)
-                line = np.searchsorted(breaks, starts[hits], "right")
-                for group in np.split(hits, np.flatnonzero(np.diff(line)) + 1) if len(hits) else ():
-                    after = np.searchsorted(breaks, starts[group[0]], "right")
-                    i, j = np.searchsorted(starts, [breaks[after - 1], breaks[after]])
-                    text = int(np.searchsorted(firsts, group[0], "right")) - 1
-                    for label, part in known.matches(set(words[i:j].tolist()), j - i, set(words[group].tolist())):
-                        quoted[text].add(label)
-                        scores[text] = max(scores[text], part)
+                text = np.searchsorted(firsts, hits, "right") - 1
+                for i, place in zip(text.tolist(), hits.tolist(), strict=True):
+                    for label, part in known.matches(words[firsts[i]:firsts[i + 1]], place - int(firsts[i])):
+                        quoted[i].add(label)
+                        scores[i] = max(scores[i], part)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(row, rows), pa.array(np.diff(firsts)),
                      pa.array([sorted(x) for x in places], pa.list_(pa.int64())),

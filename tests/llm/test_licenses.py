@@ -1,5 +1,6 @@
 import random
 import re
+from math import ceil
 
 from offerlens.llm.licenses import PHRASES, TEMPLATES, find_licenses
 
@@ -18,15 +19,17 @@ def brute_force(text, share):
                 named.add(label)
                 score = 1.0
     for label, template in TEMPLATES:
-        for line in (text or "").split("\n"):
-            part = len(set(words(template)) & set(words(line))) / len(set(words(template)))
+        length = ceil(len(words(template)) / share)
+        for i in range(max(1, len(found) - length + 1)):
+            run = set(found[i:i + length])
+            part = len(set(words(template)) & run) / len(set(words(template)))
             if part >= share:
                 quoted.add(label)
                 score = max(score, part)
     return len(found), sorted(places), sorted(named), sorted(quoted), round(score, 9)
 
 
-def test_every_line_and_phrase_is_found(spark, rows):
+def test_every_passage_and_phrase_is_found(spark, rows):
     draw = random.Random(8)
     texts = [None, "", "\n\n", "MIT License", "mit\nLicense", "the general public license mit license", "é license"]
     for _ in range(150):
@@ -43,5 +46,14 @@ def test_every_line_and_phrase_is_found(spark, rows):
         assert (r.n_words, r.places, r.named, r.quoted, round(r.score, 9)) == brute_force(texts[r.doc_id], 0.8)
 
 
+def test_wrapped_notices_and_later_passages(spark, rows):
+    texts = ["# Redistribution and use in source and binary forms, with or without\n# modification, are permitted",
+             " * Permission is hereby granted, free of\n * charge, to any person\n * obtaining a copy",
+             "notice, this list of conditions. Redistributions of source code must retain the above copyright\nnotice, "
+             "this list of conditions and the following disclaimer."]
+    found = {r.doc_id: (r.quoted, r.score) for r in find_licenses(rows(*texts)).collect()}
+    assert found == {0: (["bsd"], 1.0), 1: (["mit"], 1.0), 2: (["bsd"], 1.0)}
+
+
 def test_no_rows(spark, rows):
     assert find_licenses(rows("a").limit(0)).collect() == []
