@@ -1,7 +1,7 @@
 """Find licence notices in texts by an exact set-similarity join between runs of words and notice templates.
 
-A template matches where a run of words, a little longer than itself, contains at least ``share`` of its words.
-Runs cross line breaks and comment signs, so wrapped notices count. Each template's
+A template matches where a run of words, a little longer than itself, contains at least ``share`` of its words and all
+that tell its licence from others. Runs cross line breaks and comment signs, so wrapped notices count. Each template's
 words are ordered from rare to frequent in the whole corpus. A run with enough words in common must hold one of the
 first few, so only these words are looked up everywhere, and only the runs around them are compared word by word.
 """
@@ -17,44 +17,44 @@ from pyspark.sql import functions as F
 
 from offerlens.llm.words import ALPHANUMERIC, text_groups, word_hashes
 
-#: Passages of common licences: the licence's label and the passage.
+#: Passages of common licences: the licence's label, the passage, and the words that no match may lack.
 TEMPLATES = (
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("apache", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("apache", "Licensed under the Apache License, Version 2.0", "apache"),
+    ("apache", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", "apache"),
     ("apache", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
-               "distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND"),
+               "distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND", ""),
     ("apache", "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, "
-               "irrevocable copyright license to reproduce, prepare Derivative Works of"),
-    ("bsd", "Released under the BSD License"),
-    ("bsd", "Licensed under the BSD License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+               "irrevocable copyright license to reproduce, prepare Derivative Works of", ""),
+    ("bsd", "Released under the BSD License", "bsd"),
+    ("bsd", "Licensed under the BSD License", "bsd"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", ""),
     ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
-            "following disclaimer"),
+            "following disclaimer", ""),
     ("bsd", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
-            "following disclaimer in the documentation and/or other materials provided with the distribution"),
+            "following disclaimer in the documentation and/or other materials provided with the distribution", ""),
     ("bsd", "may be used to endorse or promote products derived from this software without specific prior written "
-            "permission"),
+            "permission", ""),
     ("bsd", "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED "
-            "WARRANTIES"),
-    ("cc", "This work is licensed under a Creative Commons Attribution International License"),
-    ("cc", "Licensed under CC BY-NC 4.0"),
-    ("cc", "To view a copy of this license, visit http://creativecommons.org/licenses/by/4.0/"),
+            "WARRANTIES", ""),
+    ("cc", "This work is licensed under a Creative Commons Attribution International License", "creative"),
+    ("cc", "Licensed under CC BY-NC 4.0", "cc"),
+    ("cc", "To view a copy of this license, visit http://creativecommons.org/licenses/by/4.0/", "creativecommons"),
     ("cc", "You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution 4.0 "
-           "International Public License"),
-    ("gpl", "This work is licensed under the GNU General Public License"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify"),
+           "International Public License", "creative"),
+    ("gpl", "This work is licensed under the GNU General Public License", "gnu"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify", ""),
     ("gpl", "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even "
-            "the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE"),
+            "the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE", ""),
     ("gpl", "The licenses for most software and other practical works are designed to take away your freedom to share "
-            "and change the works"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
+            "and change the works", ""),
+    ("mit", "Released under the MIT License", "mit"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy", ""),
     ("mit", "to deal in the Software without restriction, including without limitation the rights to use, copy, "
-            "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
+            "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software", ""),
     ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial "
-            "portions of the Software"),
+            "portions of the Software", ""),
     ("mit", "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, "
-            "WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE"),
+            "WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE", "authors claim"),
 )
 #: Word sequences that name a licence wherever they stand.
 PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
@@ -87,11 +87,12 @@ class Templates:
 
     def __init__(self, templates, counts: dict[int, int], share: float):
         self.templates, first = [], {}
-        for number, (label, text) in enumerate(templates):
+        for number, (label, text, names) in enumerate(templates):
             words = _hashes(text).tolist()
             rare = sorted(set(words), key=lambda w: (counts.get(w, 0), w))
             needed = ceil(share * len(rare))
-            self.templates.append((label, set(words), needed, ceil(len(words) / share)))
+            names = set(_hashes(names).tolist())
+            self.templates.append((label, set(words), names, needed, ceil(len(words) / share)))
             for word in rare[:len(rare) - needed + 1]:
                 first.setdefault(word, []).append(number)
         self.first = first
@@ -100,12 +101,12 @@ class Templates:
     def matches(self, text: np.ndarray, place: int):
         """Label and share of each template that a run of words with this place in it contains well enough."""
         for number in self.first[int(text[place])]:
-            label, words, needed, length = self.templates[number]
+            label, words, names, needed, length = self.templates[number]
             near = text[max(0, place - length + 1):place + length].tolist()
             if len(words.intersection(near)) < needed:
                 continue
             runs = (words.intersection(near[i:i + length]) for i in range(max(1, len(near) - length + 1)))
-            common = max(len(run) for run in runs)
+            common = max((len(run) for run in runs if names <= run), default=0)
             if common >= needed:
                 yield label, common / len(words)
 
@@ -122,7 +123,7 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, phrases=PHRASES, share:
     words. Rows that share a ``doc_id`` stay separate; other columns are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    counts = word_counts(docs, np.concatenate([_hashes(text) for _, text in templates]))
+    counts = word_counts(docs, np.concatenate([_hashes(text) for _, text, _ in templates]))
     known = Templates(templates, counts, share)
     sought = [(label, _hashes(phrase)) for label, phrase in phrases]
 

@@ -18,12 +18,12 @@ def brute_force(text, share):
                 places.append(i)
                 named.add(label)
                 score = 1.0
-    for label, template in TEMPLATES:
+    for label, template, names in TEMPLATES:
         length = ceil(len(words(template)) / share)
         for i in range(max(1, len(found) - length + 1)):
             run = set(found[i:i + length])
             part = len(set(words(template)) & run) / len(set(words(template)))
-            if part >= share:
+            if part >= share and set(words(names)) <= run:
                 quoted.add(label)
                 score = max(score, part)
     return len(found), sorted(places), sorted(named), sorted(quoted), round(score, 9)
@@ -55,5 +55,13 @@ def test_wrapped_notices_and_later_passages(spark, rows):
     assert found == {0: (["bsd"], 1.0), 1: (["mit"], 1.0), 2: (["bsd"], 1.0)}
 
 
+def test_other_licences_and_scattered_words_are_not_mit(spark, rows):
+    texts = ["Released under the Apache License", "Released under the GNU General Public License",
+             "released " + "so " * 20 + "under " + "so " * 20 + "the mit " + "so " * 20 + "license",
+             "Released under the MIT License"]
+    found = {r.doc_id: "mit" in r.named + r.quoted for r in find_licenses(rows(*texts)).collect()}
+    assert found == {0: False, 1: False, 2: False, 3: True}
+
+
 def test_no_rows(spark, rows):
     assert find_licenses(rows("a").limit(0)).collect() == []
