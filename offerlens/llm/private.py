@@ -58,6 +58,35 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, last
 
 
+#: Characters of an account number by country.
+_ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
+    31: "MT SC", 32: "LC"}.items() for country in countries.split()}
+#: The longest run of characters, in groups or not, that an account number may be the beginning of.
+_ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?=((?: ?[A-Z0-9]){11,30}))")
+_GROUP_END = re.compile(r"(?<=[A-Z0-9])\b")
+
+
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Every account number whose check digits are right. Words and numbers may follow it after a space: of all ends
+    that fit the check digits, the one that gives the country's length counts, else the last."""
+    last = 0
+    for match in _ACCOUNT.finditer(text):
+        start, end = match.start(), match.end(1)
+        if start < last:
+            continue
+        ends = []
+        for at in range(start + 15, end + 1):
+            account = text[start:at].replace(" ", "")
+            if len(account) >= 15 and _GROUP_END.match(text, at) and mod97(account):
+                ends.append((len(account) == _ACCOUNT_LENGTHS.get(account[:2]), at))
+        if ends:
+            last = max(ends)[1]
+            yield start, last
+
+
 def _matches(pattern: str) -> Callable[[str], Iterator[tuple[int, int]]]:
     compiled = re.compile(pattern)
     return lambda text: (match.span() for match in compiled.finditer(text))
@@ -78,9 +107,7 @@ KINDS = (
          _near("card", "visa", "mastercard", "credit", "debit", "payment")),
     Kind("phone", _matches(r"\+[0-9][ ().0-9-]+[0-9]"), lambda s: 9 <= len(_digits(s)) <= 15, 0.7,
          _near("phone", "tel", "telephone", "call", "mobile", "fax")),
-    Kind("iban", _matches(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b"),
-         lambda s: 15 <= len(s.replace(" ", "")) <= 34 and mod97(s.replace(" ", "")), 0.8,
-         _near("iban", "account", "bank", "transfer")),
+    Kind("iban", _accounts, lambda s: True, 0.8, _near("iban", "account", "bank", "transfer")),
     Kind("social_security", _matches(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
          lambda s: s[:3] not in ("000", "666") and s[0] != "9" and s[4:6] != "00" and s[7:] != "0000", 0.4,
          _near("ssn", "social", "security", "taxpayer")),

@@ -36,6 +36,16 @@ def test_checksums_and_context():
     assert plain[0][3] < near[0][3] <= 1
 
 
+def test_account_numbers_end_before_what_follows():
+    account, other = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"  # the usual made-up examples
+    found = lambda text: [text[start:end] for kind, start, end, _ in spans(text) if kind == "iban"]
+    for after in ("", " BIC", " BIC WESTGB22", " 100 EUR", " 7", ".", " A B C D E F G H I J K L"):
+        assert found(f"to {account}{after}") == [account], after
+    assert found(f"{account} {other} AB12 {account}") == [account, other, account]
+    assert found(account.replace(" ", "") + " 100") == [account.replace(" ", "")]
+    assert found(account.replace(" ", "") + "x") == found(f"x{account}") == []
+
+
 def test_odd_rows(spark, rows):
     texts = [None, "", "x" * 200_000 + " a@b.example", "a@b.example", "a@b.example"]
     found = find_private(rows(*texts, doc_id=[1, 2, 3, 4, 4], spans=[0] * 5)).collect()
