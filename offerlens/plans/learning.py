@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -152,17 +153,22 @@ def validate_kfold(spark: SparkSession, data_dir: str, k: int = 3, trees: int =
     return spark.createDataFrame(out + [("mean", mean), ("std", std)], "fold string, f1 double")
 
 
+def success_grid(gbt: GBTClassifier) -> list[dict]:
+    """The settings that ``grid_search`` compares, up to as many trees as the success model takes."""
+    return (ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).addGrid(gbt.maxIter, [10, TREES])
+            .addGrid(gbt.subsamplingRate, [0.6, 0.9]).addGrid(gbt.featureSubsetStrategy, ["all", "onethird"])
+            .build())
+
+
 def grid_search(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Success-model settings (depth, trees, row sampling, feature sampling) chosen by three-fold cross-validated
-    accuracy on the seeded stratified folds; one row per setting, ``best`` marks the choice."""
+    accuracy on the seeded stratified folds; one row per setting, ``best`` marks the choice. ``trees`` is the most that
+    a setting may take: boosting stops early, as in the success model."""
     b = Build(spark, data_dir)
     train = success_rows(b).filter(F.col("split") == "train")
-    folded = _stored(spark, splits.stratified_folds(train, KEY, "label", 3, seed), "folded-rows")
-    pipeline, _ = models.success_pipeline(b.catalogue.channel_columns, stop_early=False)
-    gbt = pipeline.getStages()[-1]
-    grid = (ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).addGrid(gbt.maxIter, [5, 10])
-            .addGrid(gbt.subsamplingRate, [0.6, 0.9]).addGrid(gbt.featureSubsetStrategy, ["all", "onethird"])
-            .build())
+    folded = _stored(spark, models.with_stop_rows(splits.stratified_folds(train, KEY, "label", 3, seed)), "folded-rows")
+    pipeline, _ = models.success_pipeline(b.catalogue.channel_columns)
+    grid = success_grid(pipeline.getStages()[-1])
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
                         parallelism=4, seed=seed)

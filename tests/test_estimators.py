@@ -13,6 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from offerlens.operators import models, pca, profiling, segments
+from offerlens.plans import learning
 
 
 def _long(spark, values):
@@ -273,3 +274,10 @@ def test_model_imputer_fills_people_without_a_profile_and_reloads(spark, tmp_pat
                       .orderBy("i").collect()] for m in (model, models.ModelImputer.load(spark, str(tmp_path / "imputer"))))
     assert filled == again and all(v is not None for r in filled for v in r[:4])
     assert filled[90][4] is None
+
+
+def test_searched_settings_are_those_of_the_success_model(spark):
+    searched, fitted = (models.success_pipeline([])[0].getStages()[-1] for _ in range(2))
+    grid = learning.success_grid(searched)
+    assert max(setting[searched.maxIter] for setting in grid) == fitted.getMaxIter() == learning.TREES
+    assert len(grid) == 16
