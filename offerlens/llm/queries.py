@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import (decontaminate, huffman, language, licenses, mixing, neardup, private, quality, rules,
-                           sharding)
+from offerlens.llm import (decontaminate, huffman, language, licenses, mixing, neardup, private, quality, rules, search,
+                           sharding, toxicity)
 from offerlens.llm.storage import shared_path
 
 
@@ -112,3 +112,17 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable place for each document in 40 shards, and its place if there were one more."""
     placed = sharding.assign_shards(_documents(spark, data_dir), 40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, by a model that has not seen the held-out fifth."""
+    docs = _documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(id_remainder(5) != 0)
+    score = toxicity.toxicity_score(toxicity.fit_toxicity(docs, labels))
+    return (docs.select("doc_id", (id_remainder(5) == 0).alias("held_out"), score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents whose words match each test item best, to review what the corpus says about it."""
+    return search.rank_documents(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), 50)
