@@ -18,6 +18,7 @@ from offerlens.functions.columns import gender_code
 from offerlens.operators import datasets as D
 from offerlens.operators import segments as G
 from offerlens.operators.encode import PopulationScaler
+from offerlens.operators.hierarchy import ward_segments
 from offerlens.plans.context import Build
 from offerlens.plans.modeling import Z_COLUMNS
 from offerlens.plans.outcomes import WITH_BASE
@@ -86,11 +87,17 @@ def gmm_aic(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (3, 16), s
     return spark.createDataFrame(rows, "k int, d int, log_likelihood double, n_params int, aic double")
 
 
-def segment_ward(spark: SparkSession, data_dir: str, n_clusters: int = 12) -> DataFrame:
-    """Minimum-variance hierarchical segments of the training tuples cut at ``n_clusters``, labels from 1."""
+def segment_ward_exact(spark: SparkSession, data_dir: str, n_clusters: int = 12) -> DataFrame:
+    """Exact minimum-variance (Ward) segments of the training tuples cut at ``n_clusters``: labels from 1, in the order of
+    each segment's first tuple, and the number of tuples that share the label."""
     s = Segmentation(Build(spark, data_dir))
-    out = G.ward_segments(s.train_z, Z4, [n_clusters])
-    return out.select(*SEGMENT_FEATURES, F.col(f"ward_{n_clusters}").alias("label"))
+    return ward_segments(s.train_z, Z4, [n_clusters], SEGMENT_FEATURES).select(
+        *SEGMENT_FEATURES, F.col(f"ward_{n_clusters}").alias("label"), F.col(f"ward_{n_clusters}_size").alias("size"))
+
+
+def segment_ward(spark: SparkSession, data_dir: str, n_clusters: int = 12) -> DataFrame:
+    """The segment labels of ``segment_ward_exact`` alone."""
+    return segment_ward_exact(spark, data_dir, n_clusters).drop("size")
 
 
 def segment_dbscan(spark: SparkSession, data_dir: str, eps: float = 0.3, min_points: int = 20) -> DataFrame:
@@ -128,7 +135,7 @@ def segment_features_4d(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     s = Segmentation(b)
     train = s.train_z.cache()
     km = G.fit_kmeans(train, Z4, 8, seed)
-    ward = G.ward_segments(train, Z4, [12]).select(*SEGMENT_FEATURES, "ward_12")
+    ward = ward_segments(train, Z4, [12], SEGMENT_FEATURES).select(*SEGMENT_FEATURES, "ward_12")
     db = G.dbscan(train, Z4, 0.3, 20).select(*SEGMENT_FEATURES, F.col("label").alias("dbscan_10"))
     labelled = train.join(ward, SEGMENT_FEATURES).join(db, SEGMENT_FEATURES)
     spread = _label_all(s, labelled, ["ward_12", "dbscan_10"])
@@ -144,7 +151,7 @@ def segment_features_3d(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     s = Segmentation(b, WITHOUT_GENDER)
     train = s.train_z.cache()
     km = G.fit_kmeans(train, Z3, 3, seed)
-    ward = G.ward_segments(train, Z3, [3, 9, 19]).select(*WITHOUT_GENDER, "ward_3", "ward_9", "ward_19")
+    ward = ward_segments(train, Z3, [3, 9, 19], WITHOUT_GENDER).select(*WITHOUT_GENDER, "ward_3", "ward_9", "ward_19")
     db1 = G.dbscan(train, Z3, 0.2, 20, WITHOUT_GENDER).select(*WITHOUT_GENDER, F.col("label").alias("dbscan_0_2"))
     db2 = G.dbscan(train, Z3, 0.5, 100, WITHOUT_GENDER).select(*WITHOUT_GENDER, F.col("label").alias("dbscan_0_5"))
     labelled = train.join(ward, WITHOUT_GENDER).join(db1, WITHOUT_GENDER).join(db2, WITHOUT_GENDER)

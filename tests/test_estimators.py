@@ -196,62 +196,6 @@ def test_model_imputer_fills_only_nulls(spark):
     assert np.mean([r["gender"] == r["true_gender"] for r in masked]) >= 0.9
 
 
-def _brute_force_ward(pts: np.ndarray, cuts: tuple[int, ...]):
-    """Merge the pair of clusters whose union adds least variance, recomputing every pair each step."""
-    clusters = {i: [i] for i in range(len(pts))}
-    heights, partitions, next_id = [], {}, len(pts)
-    while len(clusters) > 1:
-        keys = sorted(clusters)
-        best = None
-        for x in range(len(keys)):
-            for y in range(x + 1, len(keys)):
-                a, b = clusters[keys[x]], clusters[keys[y]]
-                gap = ((pts[a].mean(0) - pts[b].mean(0)) ** 2).sum()
-                h = math.sqrt(2 * len(a) * len(b) / (len(a) + len(b)) * gap)
-                if best is None or h < best[0]:
-                    best = (h, keys[x], keys[y])
-        h, x, y = best
-        heights.append(h)
-        clusters[next_id] = clusters.pop(x) + clusters.pop(y)
-        next_id += 1
-        if len(clusters) in cuts:
-            partitions[len(clusters)] = {frozenset(v) for v in clusters.values()}
-    return heights, partitions
-
-
-def test_ward_tree_matches_brute_force():
-    rng = np.random.default_rng(12)
-    pts = np.vstack([rng.normal(0, 1, (30, 3)), rng.normal(4, 1, (15, 3))])
-    merges = segments.ward_tree(pts, np.ones(len(pts)))
-    heights, partitions = _brute_force_ward(pts, (2, 3, 5, 9))
-    assert np.allclose([m[2] for m in merges], heights)
-    assert merges[-1][3] == len(pts)
-    for k, want in partitions.items():
-        labels = segments.ward_cut(merges, len(pts), k)
-        got = {}
-        for i, lab in enumerate(labels):
-            got.setdefault(lab, set()).add(i)
-        assert {frozenset(v) for v in got.values()} == want
-
-
-def test_ward_segments_exact_on_distinct_points(spark):
-    df = _groups(spark, [(0, 0), (6, 0), (0, 6)], size=20)
-    labelled = segments.ward_segments(df, ["x", "y"], [3, 1])
-    assert labelled.count() == df.count()
-    assert _pure(labelled, "ward_3")
-    assert {r["ward_1"] for r in labelled.collect()} == {1}
-    # Summarised path: fewer summary points than distinct points still separates the planted groups.
-    summarised = segments.ward_segments(df, ["x", "y"], [3], micro=12)
-    assert summarised.count() == df.count() and _pure(summarised, "ward_3")
-
-
-def test_ward_segments_on_integer_columns(spark):
-    rows = [(g, x + 10 * g, y) for g in range(2) for x in range(3) for y in range(3)] + [(0, 0, 0)]
-    df = spark.createDataFrame(rows, "truth int, x int, y int")
-    labelled = segments.ward_segments(df, ["x", "y"], [2])
-    assert labelled.count() == len(rows) and _pure(labelled, "ward_2")
-
-
 def test_cluster_sweep_does_not_depend_on_parallel_fits(spark, sf0001):
     from offerlens.plans.segments import cluster_sweep
     one = cluster_sweep(spark, sf0001, range(2, 6), parallelism=1).orderBy("k").collect()

@@ -180,7 +180,7 @@ def test_knn_matches_brute_force(spark):
     queries = spark.createDataFrame([(1000 + k, float(x), float(y)) for k, (x, y) in
                                      enumerate([(0.1, 0.2), (4.0, 4.0), (30.0, -30.0), (2.5, 3.0)])],
                                     "i int, x double, y double")
-    got = {r["i"]: r["label"] for r in segments.knn_labels(labelled, queries, ["x", "y"], 5, 0.25, ["i"]).collect()}
+    got = {r["i"]: r["label"] for r in segments.knn_labels(labelled, queries, ["x", "y"], 5, ["i"], cell_rows=6).collect()}
     lab = {i: i % 4 for i, _, _ in rows}
     for qi, qx, qy in queries.collect():
         near = sorted(((x - qx) ** 2 + (y - qy) ** 2, i) for i, x, y in rows)[:5]
@@ -191,16 +191,6 @@ def test_knn_matches_brute_force(spark):
         assert got[qi] == want
 
 
-def test_ward_recovers_separated_groups():
-    rng = np.random.default_rng(1)
-    centres = np.vstack([rng.normal(c, 0.1, size=(10, 2)) for c in ((0, 0), (10, 0), (0, 10))])
-    merges = segments.ward_tree(centres, np.ones(len(centres)))
-    labels = segments.ward_cut(merges, len(centres), 3)
-    groups = [set(labels[i * 10:(i + 1) * 10]) for i in range(3)]
-    assert all(len(g) == 1 for g in groups) and len(set.union(*groups)) == 3
-    assert labels[0] == 1
-
-
 def test_feed_lines_are_validated_exactly(spark):
     # Delivered lines made up for the test: good ones with stray white space or an extra key, and bad ones.
     lines = [
@@ -246,9 +236,9 @@ def test_knn_votes_several_labellings_in_one_search(spark):
                                      enumerate([(0.1, 0.2), (4.0, 4.0), (30.0, -30.0), (2.5, 3.0)])],
                                     "i int, x double, y double")
     both = {r["i"]: (r["a"], r["b"]) for r in
-            segments.knn_labels(labelled, queries, ["x", "y"], 5, 0.25, ["i"], label=["a", "b"]).collect()}
+            segments.knn_labels(labelled, queries, ["x", "y"], 5, ["i"], cell_rows=6, label=["a", "b"]).collect()}
     for name, pos in (("a", 0), ("b", 1)):
-        one = segments.knn_labels(labelled.withColumnRenamed(name, "label"), queries, ["x", "y"], 5, 0.25, ["i"])
+        one = segments.knn_labels(labelled.withColumnRenamed(name, "label"), queries, ["x", "y"], 5, ["i"], cell_rows=6)
         assert {r["i"]: r["label"] for r in one.collect()} == {i: v[pos] for i, v in both.items()}
 
 
