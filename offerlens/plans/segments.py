@@ -8,6 +8,8 @@ always use the training mean and population deviation. The default labelling of
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ from offerlens.functions.columns import gender_code
 from offerlens.operators import datasets as D
 from offerlens.operators import segments as G
 from offerlens.operators.encode import PopulationScaler
-from offerlens.operators.hierarchy import ward_segments
+from offerlens.operators.hierarchy import clusters_at, numbered_points, ward_mergers, ward_segments
+from offerlens.operators.silhouette import mean_silhouettes
 from offerlens.plans.context import Build
 from offerlens.plans.modeling import Z_COLUMNS
 from offerlens.plans.outcomes import WITH_BASE
@@ -27,6 +30,8 @@ SEGMENT_FEATURES = list(_FEATURES)
 WITHOUT_GENDER = [c for c in _FEATURES if c != "gender"]
 Z4 = Z_COLUMNS
 Z3 = ["z_age", "z_income", "z_member"]
+# Points that rate the labellings of a sweep: their mean silhouette is within 0.01 of that of all points.
+RATED = 10_000
 
 
 class Segmentation:
@@ -100,6 +105,30 @@ def segment_ward(spark: SparkSession, data_dir: str, n_clusters: int = 12) -> Da
     return segment_ward_exact(spark, data_dir, n_clusters).drop("size")
 
 
+def ward_sweep(spark: SparkSession, data_dir: str, cuts: int = 50, highest: float = 5.5) -> DataFrame:
+    """Where to cut the Ward hierarchy: clusters, the largest of them and the silhouette at ``cuts`` heights from 1 to
+    exp(``highest``). A merger's height is the distance at which two single points would merge. Silhouettes rest on up to
+    ``RATED`` points; ``best`` marks the lowest cut with the highest one."""
+    s = Segmentation(Build(spark, data_dir))
+    points = numbered_points(s.train_z, Z4, SEGMENT_FEATURES)
+    mergers = ward_mergers(points).withColumn("height", F.sqrt(2 * F.col("rise")))
+    heights = [math.exp(highest * cut / (cuts - 1)) for cut in range(cuts)]
+    done = mergers.agg(*[F.count_if(F.col("height") <= h).alias(str(cut)) for cut, h in enumerate(heights)]).first()
+    same = {done[str(cut)]: cut for cut in range(cuts)}  # cuts with as many mergers have the same clusters
+    found = clusters_at(mergers, points, {str(cut): mergers.where(F.col("height") <= heights[cut])
+                                          for cut in same.values()})
+    largest = {int(r.cut): r.largest for r in found.groupBy("cut", "cluster").count().groupBy("cut").agg(
+        F.max("count").alias("largest")).collect()}
+    names = [str(cut) for cut in sorted(same.values(), reverse=True)]
+    labelled = points.select("id", *Z4).join(found.groupBy("id").pivot("cut", names).agg(F.first("cluster")), "id")
+    rated = {int(r.labelling): r for r in mean_silhouettes(labelled, Z4, names, RATED).collect()}
+    rows = [(cut, heights[cut], rated[at].n_clusters, largest[at], rated[at].silhouette)
+            for cut in range(cuts) for at in [same[done[str(cut)]]] if at in rated]
+    best = max(rows, key=lambda r: (r[4], -r[0]))[0] if rows else None
+    return spark.createDataFrame([(*r, int(r[0] == best)) for r in rows], "cut int, height double, n_clusters bigint, "
+                                 "largest bigint, silhouette double, best int")
+
+
 def segment_dbscan(spark: SparkSession, data_dir: str, eps: float = 0.3, min_points: int = 20) -> DataFrame:
     """Density-based segments of the training tuples; noise is -1."""
     s = Segmentation(Build(spark, data_dir))
@@ -231,6 +260,30 @@ def cluster_sse(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.cluster_sse(_default_points(Build(spark, data_dir)), Z4)
 
 
+SILHOUETTE_SQL = INDEX_CTE + """
+, p AS (SELECT row_number() OVER () AS i, * FROM pts),
+gaps AS (
+  SELECT a.i, a.label AS own, b.label AS other, count(*) AS n,
+         sum(sqrt((a.z_age - b.z_age) ** 2 + (a.z_gender - b.z_gender) ** 2 + (a.z_income - b.z_income) ** 2
+                  + (a.z_member - b.z_member) ** 2)) AS total
+  FROM p a CROSS JOIN p b GROUP BY ALL
+),
+rated AS (
+  SELECT i, max(CASE WHEN own = other THEN n END) AS size, max(CASE WHEN own = other AND n > 1 THEN total / (n - 1) END) AS a,
+         min(CASE WHEN own <> other THEN total / n END) AS b
+  FROM gaps GROUP BY i
+)
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM pts) AS n_points, (SELECT CAST(count(DISTINCT label) AS BIGINT) FROM pts) AS n_clusters,
+       avg(CASE WHEN size > 1 AND greatest(a, b) > 0 THEN (b - a) / greatest(a, b) ELSE 0 END) AS silhouette
+FROM rated
+"""
+
+
+def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact mean silhouette of the default labelling: how much nearer tuples are to their own cluster than to others."""
+    return mean_silhouettes(_default_points(Build(spark, data_dir)), Z4, ["label"]).drop("labelling")
+
+
 CLUSTER_COUNT_SQL = INDEX_CTE + """
 SELECT CAST(count(*) AS BIGINT) AS n_points, CAST(count(DISTINCT label) FILTER (WHERE label <> -1) AS BIGINT) AS n_clusters,
        CAST(count(*) FILTER (WHERE label = -1) AS BIGINT) AS n_noise
