@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from offerlens.operators import attribution, history, profiling, series
 from offerlens.plans.context import Build
 from offerlens.plans.outcomes import BASE_CTES
+from offerlens.session import work_dir
+from offerlens.sources import store
 
 # Every facet level of the catalogue, as the history queries enumerate them.
 LEVELS_CTE = """
@@ -42,10 +44,16 @@ SELECT person, time, offer_id, facet, level, prior_n, prior_success FROM hist
 """
 
 
+def _receipt_outcomes(b: Build) -> DataFrame:
+    """What the history needs to know of each receipt, stored, since it is read more than once."""
+    return store.write_table(b.attributed.select("person", "time", "offer_id", "success", "finish"),
+                             work_dir(b.spark, "receipt-outcomes"))
+
+
 def history_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier offers of every facet level per offer sent, and how many of them succeeded."""
     b = Build(spark, data_dir)
-    return history.history_counts(b.attributed, b.catalogue)
+    return history.history_counts(_receipt_outcomes(b), b.catalogue)
 
 
 HISTORY_RATIOS_SQL = "WITH " + BASE_CTES + LEVELS_CTE + """
@@ -58,7 +66,7 @@ FROM hist
 def history_ratios(spark: SparkSession, data_dir: str, point_in_time: bool = False) -> DataFrame:
     """Success ratio of each earlier-offer facet level per offer sent, for use as model features."""
     b = Build(spark, data_dir)
-    return history.history_ratios(history.history_counts(b.attributed, b.catalogue, point_in_time))
+    return history.history_ratios(history.history_counts(_receipt_outcomes(b), b.catalogue, point_in_time))
 
 
 EXPOSURE_SERIES_SQL = "WITH " + BASE_CTES + """

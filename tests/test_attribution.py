@@ -131,3 +131,25 @@ def test_forward_columns_of_the_outcome_table_match_forward_spend(spark, odd):
     b = Build(spark, odd)
     cols = ["person", "time", "offer_id", "spent_10_days", "profit_10_days"]
     assert sorted(b.outcomes_with_forward().select(*cols).collect()) == sorted(b.forward.select(*cols).collect())
+
+
+@pytest.mark.parametrize("point_in_time", [False, True])
+def test_history_of_five_thousand_offers(spark, point_in_time):
+    """Every level of a large catalogue has a row, whether or not the customer met it."""
+    n = 5_000
+    offers = spark.range(n).selectExpr("concat('o', id) as id", "if(id % 2 = 0, 'bogo', 'discount') as offer_type",
+                                       "cast(id % 10 as int) as reward", "10 as difficulty", "7.0D as duration",
+                                       "array('web') as channels")
+    cat = prepare.catalogue(offers)
+    rows = [("a", 0, "o1", 1, 30), ("a", 0, "o2", 0, 40), ("a", 24, "o1", 1, 90), ("a", 48, "o3", 0, 60), ("b", 24, "o1", 0, 50)]
+    outcomes = spark.createDataFrame(rows, "person string, time bigint, offer_id string, success int, finish bigint")
+    found = history.history_counts(outcomes, cat, point_in_time).where("person = 'a' and time = 48")
+    assert found.count() == n + 2 + 10 + 1 + 1 + 1
+    met = {(r.facet, r.level): (r.prior_n, r.prior_success) for r in found.where("prior_n > 0").collect()}
+    wins = 1 if point_in_time else 2
+    assert met == {("offer_id", "o1"): (2, wins), ("offer_id", "o2"): (1, 0), ("offer_type", "discount"): (2, wins),
+                   ("offer_type", "bogo"): (1, 0), ("duration", "7.0"): (3, wins), ("difficulty", "10"): (3, wins),
+                   ("reward", "1"): (2, wins), ("reward", "2"): (1, 0), ("channel", "web"): (3, wins)}
+    features, names = history.history_features(outcomes, prepare.catalogue(offers.limit(10)), point_in_time)
+    row = features.where("person = 'a' and time = 24 and offer_id = 'o1'").first()
+    assert row["offer_id_o1_ratio"] == pytest.approx(0 if point_in_time else 1, abs=1e-4) and len(names) == 25
