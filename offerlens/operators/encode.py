@@ -1,7 +1,6 @@
 """Fitted feature stages as ``pyspark.ml`` estimators: a sorted-vocabulary encoder, a median/mode imputer and a
-standard scaler with the population deviation. Each learns only model-sized state (vocabularies, fill values,
-means) with one aggregation on the cluster, saves and loads like any MLlib stage, and applies itself as plain
-column expressions.
+standard scaler with the population deviation. Each saves and loads like any MLlib stage. Fill values and means are applied
+as column expressions, vocabularies as a stored table that rows join.
 """
 
 from __future__ import annotations
@@ -12,12 +11,14 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter,
+                             MLReadable, MLWritable)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A vocabulary is read to the driver; beyond this many values a column is not categorical.
-MAX_VOCABULARY = 100_000
+from offerlens.operators.ranks import numbered
+from offerlens.session import work_dir
+from offerlens.sources.store import write_table
 
 
 class _HasState(Params):
@@ -48,52 +49,72 @@ class SortedVocabularyEncoder(Estimator, HasInputCols, HasOutputCols, _HasUnseen
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "SortedVocabularyEncoderModel":
-        cols = self.getInputCols()
-        sizes = df.agg(*[F.count_distinct(c).alias(c) for c in cols]).first()
-        for c in cols:
-            if sizes[c] > MAX_VOCABULARY:
-                raise ValueError(f"column {c} has {sizes[c]} distinct values; too many to encode")
-        row = df.agg(*[F.array_sort(F.collect_set(F.col(c).cast("string"))).alias(c) for c in cols]).first()
-        vocab = {c: list(row[c]) for c in cols}
-        model = SortedVocabularyEncoderModel(inputCols=cols, outputCols=self.getOutputCols(),
-                                             state=json.dumps(vocab), unseen=self.getOrDefault(self.unseen))
+        cols, spark = self.getInputCols(), df.sparkSession
+        values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+                                               for c in cols])).alias("entry")).where("entry.value is not null").distinct()
+        # All values in one order, column by column; a column's codes start at its first place.
+        placed = numbered(values, "entry", "place")
+        starts = {r.column: (r.start, r.n) for r in placed.groupBy("entry.column").agg(
+            F.min("place").alias("start"), F.count(F.lit(1)).alias("n")).collect()}  # one row per column
+        start = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(starts.get(c, (0, 0))[0]))])
+        codes = placed.select("entry.column", "entry.value",
+                              (F.col("place") - start[F.col("entry.column")]).cast("int").alias("code"))
+        model = SortedVocabularyEncoderModel(
+            inputCols=cols, outputCols=self.getOutputCols(), unseen=self.getOrDefault(self.unseen),
+            state=json.dumps({c: starts.get(c, (0, 0))[1] for c in cols}))
+        model.codes = write_table(codes, work_dir(spark, "vocabularies"))
         return self._copyValues(model)
 
 
-class SortedVocabularyEncoderModel(Model, HasInputCols, HasOutputCols, _HasState, _HasUnseen, DefaultParamsReadable,
-                                   DefaultParamsWritable):
+class _WithCodes(DefaultParamsWriter):
+    """Writes the table of codes beside the parameters."""
+
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.codes.write.parquet(f"{path}/codes")
+
+
+class _ReadsCodes(DefaultParamsReader):
+    def load(self, path: str) -> "SortedVocabularyEncoderModel":
+        model = super().load(path)
+        model.codes = self.sparkSession.read.parquet(f"{path}/codes")
+        return model
+
+
+class SortedVocabularyEncoderModel(Model, HasInputCols, HasOutputCols, _HasState, _HasUnseen, MLReadable, MLWritable):
+    """``codes`` has a row for each ``column`` and ``value``; rows join it, so a column may have any number of values.
+    Spark sends it to all tasks if its size allows."""
+
     @keyword_only
     def __init__(self, *, inputCols=None, outputCols=None, state=None, unseen="error"):
         super().__init__()
         self._setDefault(unseen="error")
         self._set(**self._input_kwargs)
 
-    @property
-    def vocabularies(self) -> dict[str, list[str]]:
-        return self._state()
+    def write(self) -> _WithCodes:
+        return _WithCodes(self)
+
+    @classmethod
+    def read(cls) -> _ReadsCodes:
+        return _ReadsCodes(cls)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        out = df
         for c, o in zip(self.getInputCols(), self.getOutputCols()):
-            values = self.vocabularies[c]
-            mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))]) \
-                if values else F.create_map().cast("map<string,int>")
+            own = self.codes.where(F.col("column") == c).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
             x = F.col(c).cast("string")
-            code = F.try_element_at(mapping, x)
+            found = df.join(own, x == F.col("_value"), "left")
             if self.getOrDefault(self.unseen) == "keep":
-                out = out.withColumn(o, F.coalesce(code, F.lit(len(values))).cast("int"))
-                continue
-            out = out.withColumn(o, F.when(x.isNull(), F.lit(None).cast("int"))
-                                 .when(code.isNull(), F.raise_error(F.concat(F.lit(f"unseen value in {c}: "), x))
-                                       .cast("int"))
-                                 .otherwise(code.cast("int")))
-        return out
+                code = F.coalesce("_code", F.lit(self._state()[c]))
+            else:
+                code = F.when(x.isNotNull() & F.col("_code").isNull(), F.raise_error(
+                    F.concat(F.lit(f"unseen value in {c}: "), x)).cast("int")).otherwise(F.col("_code"))
+            df = found.withColumn(o, code).drop("_value", "_code")
+        return df
 
     def decode(self, df: DataFrame, column: str, code_col: str, output: str) -> DataFrame:
         """The value of a code column, back from its code."""
-        values = self.vocabularies[column]
-        mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(i), F.lit(v))])
-        return df.withColumn(output, F.try_element_at(mapping, F.col(code_col).cast("int")))
+        own = self.codes.where(F.col("column") == column).select(F.col("value").alias(output), F.col("code").alias("_code"))
+        return df.join(own, F.col(code_col).cast("int") == F.col("_code"), "left").drop("_code")
 
 
 class MedianModeImputer(Estimator, DefaultParamsReadable, DefaultParamsWritable):

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.config import NO_OFFER, SEED
+from offerlens.config import SEED
 from offerlens.operators import policy as P
 from offerlens.plans.context import Build
 from offerlens.plans.datasets import PROFIT_CTE, profit_table
@@ -83,8 +83,7 @@ def _scored(b: Build):
     rows = store.write_table(profit_table(b), work_dir(b.spark, "profit-rows"))
     scorer = P.GroupMeanScorer.fit(rows.filter(F.col("split") == "train"))
     test = rows.filter(F.col("split") == "test")
-    ids = sorted(r["id"] for r in b.catalogue.small().select("id").collect())
-    return test, scorer, [*ids, NO_OFFER]
+    return test, scorer, P.candidate_offers(b.catalogue.offers, b.catalogue.channel_columns)
 
 
 def expected_profit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.columns import date_features, normal_cdf, offer_id_of
 from offerlens.operators import metrics, policy, segments, splits
-from offerlens.operators.encode import MedianModeImputer, PopulationScaler, SortedVocabularyEncoder
+from offerlens.operators.encode import (MedianModeImputer, PopulationScaler, SortedVocabularyEncoder,
+                                        SortedVocabularyEncoderModel)
 from offerlens.sources.feed import parse_feed, valid_lines
 
 
@@ -43,12 +44,19 @@ def test_population_scale(spark):
 def test_encoder_fails_on_unseen_values(spark):
     train = spark.createDataFrame([("b",), ("a",), (None,)], "t string")
     model = SortedVocabularyEncoder(inputCols=["t"], outputCols=["c"]).fit(train)
-    assert model.vocabularies == {"t": ["a", "b"]}
-    assert [r["c"] for r in model.transform(train).collect()] == [1, 0, None]
+    assert {r["t"]: r["c"] for r in model.transform(train).collect()} == {"b": 1, "a": 0, None: None}
     with pytest.raises(Exception):
         model.transform(spark.createDataFrame([("z",)], "t string")).collect()
 
 
+def test_encoder_of_many_values_saved_and_reloaded(spark, tmp_path):
+    df = spark.range(200_000).selectExpr("lpad(id, 6, '0') as v", "if(id % 2 = 0, 'x', 'y') as w", "cast(id as int) as n")
+    SortedVocabularyEncoder(inputCols=["v", "w"], outputCols=["a", "b"]).fit(df).write().save(f"{tmp_path}/codes")
+    model = SortedVocabularyEncoderModel.load(f"{tmp_path}/codes")
+    assert model.transform(df).where("a = n and b = n % 2").count() == 200_000
+    assert model.decode(model.transform(df), "v", "a", "back").where("v = back").count() == 200_000
+
+
 def test_three_way_split_bounds(spark):
     df = spark.createDataFrame([(369,), (370,), (449,), (450,)], "time bigint")
     got = [r["split"] for r in splits.time_split_three_way(df).orderBy("time").collect()]
@@ -92,11 +100,14 @@ def test_normal_cdf_accuracy(spark):
 
 
 def test_expected_profit_example_and_tie_break(spark):
-    scorer = policy.GroupMeanScorer({}, {"o1": 0.25, "o0": 0.25}, {}, {"o1": 20.0, "o0": 20.0, "no_offer": 8.0})
+    means = [("view", "o1", 0.25), ("view", "o0", 0.25), ("profit", "o1", 20.0), ("profit", "o0", 20.0), ("profit", "no_offer", 8.0)]
+    scorer = policy.GroupMeanScorer(spark.createDataFrame([(p, o, None, m) for p, o, m in means],
+                                                          "part string, offer string, band string, mean double"))
     df = spark.createDataFrame([("p", 0, "o1", 50000.0)], "person string, time bigint, sent_offer_id string, "
                                                            "income double")
     assert policy.expected_profit(df, scorer).first()["expected"] == pytest.approx(11.0)
-    chosen = policy.choose_offer(df, ["o0", "o1", "no_offer"], scorer).first()
+    chosen = policy.choose_offer(df, spark.createDataFrame(
+        [("o0", 1), ("o1", 2), ("no_offer", 3)], "id string, position int"), scorer).first()
     assert chosen["chosen"] == "o0" and chosen["best_expected"] == pytest.approx(11.0)
 
 
