@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,15 +31,23 @@ def success_rows(b: Build, informational_success: bool = True) -> DataFrame:
     return D.success_rows(b.outcomes(), b.catalogue.channel_columns, informational_success=informational_success)
 
 
+def customer_rows(b: Build) -> DataFrame:
+    """The success rows without their label, stored: features and ``split`` need no attribution of the event log."""
+    rows = attribution.with_features(_receipt_keys(b), b.people, b.catalogue)
+    return store.write_table(splits.time_split(rows.select(*D.KEY, *D.success_features(b.catalogue.channel_columns))),
+                             work_dir(b.spark, "customer-rows"))
+
+
+def _both_sides(rows: DataFrame, name: str) -> DataFrame:
+    """Write training and test rows in one pass, each side in a folder of its own, and read them back."""
+    path = work_dir(rows.sparkSession, name)
+    store.write_partitioned(rows, path, ["split"])
+    return store.read_stored(rows.sparkSession, path, rows)
+
+
 def success_dataset(spark: SparkSession, data_dir: str, informational_success: bool = True) -> DataFrame:
     """Training and test rows of the offer-success model, written as two tables and read back."""
-    b = Build(spark, data_dir)
-    rows = success_rows(b, informational_success)
-    root = work_dir(spark, "success-dataset")
-    parts = []
-    for side in ("train", "test"):
-        parts.append(store.write_table(rows.filter(F.col("split") == side), os.path.join(root, side)))
-    return parts[0].unionByName(parts[1])
+    return _both_sides(success_rows(Build(spark, data_dir), informational_success), "success-dataset")
 
 
 FILL_COLUMNS_SQL = """
@@ -103,12 +109,7 @@ def profit_table(b: Build) -> DataFrame:
 
 def profit_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test rows of the ten-day profit model, written as two tables and read back."""
-    b = Build(spark, data_dir)
-    rows = profit_table(b).select(*D.PROFIT_COLUMNS)
-    root = work_dir(spark, "profit-dataset")
-    parts = [store.write_table(rows.filter(F.col("split") == side), os.path.join(root, side))
-             for side in ("train", "test")]
-    return parts[0].unionByName(parts[1])
+    return _both_sides(profit_table(Build(spark, data_dir)).select(*D.PROFIT_COLUMNS), "profit-dataset")
 
 
 VIEW_PROFIT_SPLIT_SQL = PROFIT_CTE + """
@@ -166,7 +167,7 @@ def time_split_three_way(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_keys(b: Build) -> DataFrame:
-    return success_rows(b).filter(F.col("split") == "train").select("person", "time", "offer_id", "label")
+    return splits.time_split(_receipt_keys(b)).filter(F.col("split") == "train")
 
 
 # Seeded order of a row: the leading 13 hex digits of md5('<seed>|<key parts>') as a fraction of 16^13.
@@ -183,7 +184,8 @@ FROM success WHERE split = 'train'
 
 def kfold_assign(spark: SparkSession, data_dir: str, k: int = 3, seed: int = SEED) -> DataFrame:
     """Seeded stratified fold numbers of the success model's training rows."""
-    rows = _train_keys(Build(spark, data_dir))
+    rows = success_rows(Build(spark, data_dir)).filter(F.col("split") == "train")
+    rows = store.write_table(rows.select(*D.KEY, "label"), work_dir(spark, "labelled-keys"))
     return splits.stratified_folds(rows, ["person", "time", "offer_id"], "label", k, seed).select(
         "person", "time", "offer_id", "label", "fold")
 

@@ -6,8 +6,6 @@ scoring job can run from the saved state alone.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +17,10 @@ from offerlens.operators.encode import (MedianModeImputer, MedianModeImputerMode
                                         PopulationScalerModel, SortedVocabularyEncoder,
                                         SortedVocabularyEncoderModel)
 from offerlens.plans.context import Build
-from offerlens.plans.datasets import PROFIT_CTE, SUCCESS_CTE, profit_table, success_rows
+from offerlens.plans.datasets import PROFIT_CTE, SUCCESS_CTE, customer_rows, profit_table
 from offerlens.plans.outcomes import WITH_BASE
 from offerlens.session import work_dir
+from offerlens.sources import store
 
 LABEL_ENCODE_SQL = SUCCESS_CTE + """
 , vt AS (SELECT offer_type AS v, row_number() OVER (ORDER BY offer_type) - 1 AS code
@@ -42,7 +41,7 @@ def fit_encoder(train: DataFrame, cols: list[str], path: str) -> SortedVocabular
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes of offer type and gender from vocabularies learned on training rows, saved and reloaded."""
-    rows = success_rows(Build(spark, data_dir))
+    rows = customer_rows(Build(spark, data_dir))
     model = fit_encoder(rows.filter(F.col("split") == "train"), ["offer_type", "gender"],
                         work_dir(spark, "label-encoder"))
     return model.transform(rows).select("person", "time", "offer_id", "offer_type_code", "gender_code")
@@ -77,14 +76,14 @@ def fit_imputer(train: DataFrame, path: str) -> MedianModeImputerModel:
 
 def impute_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing age, income and gender filled from training-row medians and mode; the fill values are saved."""
-    rows = success_rows(Build(spark, data_dir))
+    rows = customer_rows(Build(spark, data_dir))
     model = fit_imputer(rows.filter(F.col("split") == "train"), work_dir(spark, "basic-imputer"))
     return model.transform(rows).select("person", "time", "offer_id", "age", "income", "gender")
 
 
 def impute_report(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Distributions of age, income (30 bins of the unfilled range) and gender before and after filling."""
-    rows = success_rows(Build(spark, data_dir))
+    rows = customer_rows(Build(spark, data_dir))
     model = fit_imputer(rows.filter(F.col("split") == "train"), work_dir(spark, "basic-imputer"))
     after = model.transform(rows)
     parts = []
@@ -133,7 +132,7 @@ SELECT stage, 'gender', NULL, gender, CAST(count(*) AS BIGINT) FROM st GROUP BY
 
 def impute_holdout(spark: SparkSession, data_dir: str, share: float = 0.3, seed: int = SEED) -> DataFrame:
     """Score the median/mode imputer on a seeded 30% of complete customers whose demographics are masked."""
-    rows = success_rows(Build(spark, data_dir)).filter(F.col("split") == "train")
+    rows = customer_rows(Build(spark, data_dir)).filter(F.col("split") == "train")
     complete = rows.filter(F.col("age").isNotNull() & F.col("income").isNotNull() & F.col("gender").isNotNull())
     masked_people = complete.select("person").distinct().filter(seeded_unit(seed, "person") < F.lit(share))
     masked = rows.join(masked_people, "person", "left_semi")
@@ -317,7 +316,8 @@ FROM t
 
 def regression_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and relative error of the group-mean ten-day profit prediction on the profit test rows."""
-    rows = profit_table(Build(spark, data_dir))
+    rows = profit_table(Build(spark, data_dir)).select("offer_id", "profit_10_days", "split")
+    rows = store.write_table(rows, work_dir(spark, "profit-rows"))
     train = rows.filter(F.col("split") == "train")
     per_offer = train.groupBy("offer_id").agg(F.avg(F.col("profit_10_days").cast("double")).alias("m"))
     overall = train.agg(F.avg(F.col("profit_10_days").cast("double")).alias("m")).first()["m"]
