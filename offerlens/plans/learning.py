@@ -4,21 +4,22 @@ build."""
 
 from __future__ import annotations
 
+import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.config import NO_OFFER, SEED
+from offerlens.config import SEED
 from offerlens.functions.columns import seeded_unit
 from offerlens.operators import attribution, history, metrics, models, policy, splits
 from offerlens.operators import datasets as D
-from offerlens.operators.policy import income_band
 from offerlens.plans.context import Build
-from offerlens.plans.datasets import profit_table, success_rows
+from offerlens.plans.datasets import customer_rows, profit_table, success_rows
 from offerlens.session import work_dir
 from offerlens.sources import feed, store
 
@@ -26,8 +27,8 @@ KEY = ["person", "time", "offer_id"]
 
 # Most boosted trees per model; boosting stops earlier once held-out rows no longer gain.
 TREES = 200
-# The imputer's three-class gender model can't stop early, so its trees are few.
-IMPUTER_TREES = 20
+# Refits of the profit model for its error interval, and how many run at a time.
+REFITS, REFITS_AT_ONCE = 24, 8
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -153,31 +154,45 @@ def validate_kfold(spark: SparkSession, data_dir: str, k: int = 3, trees: int =
     return spark.createDataFrame(out + [("mean", mean), ("std", std)], "fold string, f1 double")
 
 
-def success_grid(gbt: GBTClassifier) -> list[dict]:
-    """The settings that ``grid_search`` compares, up to as many trees as the success model takes."""
-    return (ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).addGrid(gbt.maxIter, [10, TREES])
-            .addGrid(gbt.subsamplingRate, [0.6, 0.9]).addGrid(gbt.featureSubsetStrategy, ["all", "onethird"])
-            .build())
+def success_grid() -> list[dict]:
+    """The settings that ``grid_search`` starts with: depth, row sampling and feature sampling."""
+    return [{"maxDepth": depth, "subsamplingRate": rows, "featureSubsetStrategy": columns}
+            for depth in (4, 7) for rows in (0.5, 1.0) for columns in ("0.5", "0.7", "all")]
 
 
-def grid_search(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Success-model settings (depth, trees, row sampling, feature sampling) chosen by three-fold cross-validated
-    accuracy on the seeded stratified folds; one row per setting, ``best`` marks the choice. ``trees`` is the most that
-    a setting may take: boosting stops early, as in the success model."""
+def grid_search(spark: SparkSession, data_dir: str, rungs: tuple[int, ...] = (10, TREES, 500), keep: int = 3,
+                seed: int = SEED) -> DataFrame:
+    """Success-model settings chosen by three-fold cross-validated accuracy, by successive halving: all settings are
+    compared with few trees, and only the best ``1 / keep`` of them go on to the next rung. One row per setting and rung that
+    was fitted; ``best`` marks the choice. ``trees`` is the most that a setting may take: boosting stops early, as in the
+    success model."""
     b = Build(spark, data_dir)
     train = success_rows(b).filter(F.col("split") == "train")
     folded = _stored(spark, models.with_stop_rows(splits.stratified_folds(train, KEY, "label", 3, seed)), "folded-rows")
-    pipeline, _ = models.success_pipeline(b.catalogue.channel_columns)
-    grid = success_grid(pipeline.getStages()[-1])
+    sides = []
+    for fold in range(3):  # the features of a fold depend on its own training rows alone
+        pipeline, _ = models.success_pipeline(b.catalogue.channel_columns)
+        prepare = Pipeline(stages=pipeline.getStages()[:-1]).fit(folded.filter(F.col("fold") != fold))
+        sides.append(_stored(spark, prepare.transform(folded).select("features", "label", "fold", models.STOP_ROWS),
+                             f"fold-{fold}"))
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
-                        parallelism=4, seed=seed)
-    fitted = cv.fit(folded)
-    rows = []
-    for params, acc in zip(grid, fitted.avgMetrics):
-        named = {p.name: v for p, v in params.items()}
-        rows.append((int(named["maxDepth"]), int(named["maxIter"]), float(named["subsamplingRate"]),
-                     str(named["featureSubsetStrategy"]), float(acc)))
+
+    def accuracy(task: tuple[dict, int, int]) -> float:
+        setting, trees, fold = task
+        gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=trees, seed=seed, validationTol=0.0,
+                            validationIndicatorCol=models.STOP_ROWS, **setting)
+        fitted = gbt.fit(sides[fold].filter(F.col("fold") != fold))
+        return evaluator.evaluate(fitted.transform(sides[fold].filter(F.col("fold") == fold)))
+
+    left, rows = success_grid(), []
+    with ThreadPoolExecutor(8) as pool:
+        for trees in rungs:
+            found = list(pool.map(accuracy, [(setting, trees, fold) for setting in left for fold in range(3)]))
+            means = [sum(found[3 * i:3 * i + 3]) / 3 for i in range(len(left))]
+            rows += [(s["maxDepth"], trees, s["subsamplingRate"], s["featureSubsetStrategy"], mean)
+                     for s, mean in zip(left, means, strict=True)]
+            order = sorted(range(len(left)), key=lambda i: (-means[i], i))
+            left = [left[i] for i in order[:-(-len(left) // keep)]]
     best = max(range(len(rows)), key=lambda i: (rows[i][4], -i))
     return spark.createDataFrame([(*r, int(i == best)) for i, r in enumerate(rows)],
                                  "max_depth int, trees int, subsample double, feature_subset string, "
@@ -198,10 +213,10 @@ def feature_importance(spark: SparkSession, data_dir: str, n: int = 20, trees: i
                                  "rank int, feature string, importance double")
 
 
-def impute_model(spark: SparkSession, data_dir: str, trees: int = IMPUTER_TREES) -> DataFrame:
+def impute_model(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Missing age, income and gender predicted from join-date features by boosted trees fitted on training rows;
     known values stay; the fitted models are saved and reloaded before they fill."""
-    rows = _stored(spark, success_rows(Build(spark, data_dir)), "success-rows")
+    rows = customer_rows(Build(spark, data_dir))
     imputer = models.ModelImputer(trees=trees).fit(rows.filter(F.col("split") == "train"))
     path = work_dir(spark, "model-imputer")
     imputer.save(spark, path)
@@ -232,57 +247,31 @@ def campaign_plan(spark: SparkSession, data_dir: str, trees: int = TREES) -> Dat
     return policy.plan_campaign(_stored(spark, policy.score_customers(b.people, candidates, model), "campaign-scores"))
 
 
-def _poisson(u, lam: float, k_max: int = 12):
-    """Poisson(lam) draw from a uniform by inverting the distribution function."""
-    import math
-    cdf, term, expr = 0.0, math.exp(-lam), F.lit(k_max)
-    bounds = []
-    for k in range(k_max):
-        cdf += term
-        bounds.append((k, cdf))
-        term *= lam / (k + 1)
-    for k, c in reversed(bounds):
-        expr = F.when(u < F.lit(c), F.lit(k)).otherwise(expr)
-    return expr
+def resampled(rows: DataFrame, share: float, *seed: int) -> DataFrame:
+    """Draw about ``share`` of the rows with replacement: each is repeated as often as a seeded Poisson draw says."""
+    draw, most = seeded_unit(seed[0], *map(F.lit, seed[1:]), "person", "time", "sent_offer_id"), 8
+    below = [sum(math.exp(-share) * share ** i / math.factorial(i) for i in range(k + 1)) for k in range(most)]
+    times = sum((draw >= F.lit(limit)).cast("int") for limit in below)
+    return rows.withColumn("_time", F.explode(F.sequence(F.lit(0), times))).where("_time > 0").drop("_time")
 
 
-def bootstrap_interval(spark: SparkSession, data_dir: str, rounds: int = 200, share: float = 0.7,
+def bootstrap_interval(spark: SparkSession, data_dir: str, rounds: int = REFITS, share: float = 0.7, trees: int = TREES,
                        seed: int = SEED) -> DataFrame:
-    """Bootstrap 95% interval of the test RMSE of the expected-profit scorer, refitted on every replicate.
-
-    Each replicate draws ``share`` of the training and of the test rows with replacement, as seeded Poisson
-    weights. All replicates are fitted and scored together: every row is repeated once per replicate with its
-    weight, the group means of all replicates are one aggregation keyed by replicate, and the RMSE per replicate
-    is another; the replicate count multiplies the rows, not the number of jobs.
-    """
-    rows = profit_table(Build(spark, data_dir)).withColumn("band", income_band()) \
-        .withColumn("y", F.col("profit_10_days").cast("double"))
-    reps = F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).alias("r")
-    weighted = rows.select("*", reps).withColumn(
-        "w", _poisson(seeded_unit(seed, F.col("r"), "person", "time", "sent_offer_id"), share)).filter(F.col("w") > 0)
-    train = weighted.filter(F.col("split") == "train")
-    test = weighted.filter(F.col("split") == "test")
-
-    def means(by: list[str], value: str, name: str) -> DataFrame:
-        return train.groupBy("r", *by).agg((F.sum(F.col(value) * F.col("w")) / F.sum("w")).alias(name))
-
-    p_band = means(["sent_offer_id", "band"], "viewed", "p_band")
-    p_all = means(["sent_offer_id"], "viewed", "p_all")
-    g_band = means(["offer_id", "band"], "y", "g_band")
-    g_all = means(["offer_id"], "y", "g_all")
-    none_band = g_band.filter(F.col("offer_id") == NO_OFFER).select("r", "band", F.col("g_band").alias("n_band"))
-    none_all = g_all.filter(F.col("offer_id") == NO_OFFER).select("r", F.col("g_all").alias("n_all"))
-    s = (test.join(p_band, ["r", "sent_offer_id", "band"], "left").join(p_all, ["r", "sent_offer_id"], "left")
-         .join(g_band.withColumnRenamed("offer_id", "sent_offer_id"), ["r", "sent_offer_id", "band"], "left")
-         .join(g_all.withColumnRenamed("offer_id", "sent_offer_id"), ["r", "sent_offer_id"], "left")
-         .join(none_band, ["r", "band"], "left").join(none_all, "r", "left"))
-    p = F.coalesce("p_band", "p_all", F.lit(0.0))
-    g = F.coalesce("g_band", "g_all", F.lit(0.0))
-    gn = F.coalesce("n_band", "n_all", F.lit(0.0))
-    pred = p * g + (1 - p) * gn
-    per_rep = s.groupBy("r").agg(F.sqrt(F.sum(F.col("w") * F.pow(pred - F.col("y"), 2)) / F.sum("w")).alias("rmse"))
-    return per_rep.agg(F.count(F.lit(1)).cast("bigint").alias("replicates"), F.avg("rmse").alias("mean_rmse"),
-                       F.percentile("rmse", F.lit(0.025)).alias("lo"), F.percentile("rmse", F.lit(0.975)).alias("hi"))
+    """Bootstrap 95% interval of the profit model's test RMSE. Each round refits the whole model on ``share`` of the
+    training rows, drawn with replacement, and rates its expected profit on test rows that are drawn likewise. A round costs
+    a full fit, so the default number is small; 200 give a smoother interval."""
+    rows = _stored(spark, profit_table(Build(spark, data_dir)), "profit-rows")
+
+    def rmse(turn: int) -> float:
+        train, test = (resampled(rows.filter(F.col("split") == side), share, seed, turn) for side in ("train", "test"))
+        model = models.ProfitModel(trees=trees).fit(_stored(spark, train, "resampled-rows"))
+        off = F.col("expected") - F.col("profit_10_days").cast("double")
+        return model.with_expected(test).agg(F.sqrt(F.avg(off * off))).first()[0]
+
+    with ThreadPoolExecutor(REFITS_AT_ONCE) as pool:
+        found = spark.createDataFrame([(x,) for x in pool.map(rmse, range(rounds))], "rmse double")
+    return found.agg(F.count(F.lit(1)).cast("bigint").alias("replicates"), F.avg("rmse").alias("mean_rmse"),
+                     F.percentile("rmse", F.lit(0.025)).alias("lo"), F.percentile("rmse", F.lit(0.975)).alias("hi"))
 
 
 def build_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def csv_export(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return spark.read.schema(CSV_COLUMNS).option("header", True).csv(path)
 
 
-def model_store(spark: SparkSession, data_dir: str, trees: int = 20) -> DataFrame:
+def model_store(spark: SparkSession, data_dir: str, trees: int = 200) -> DataFrame:
     """Save the success model with its imputer, encoder and column list, reload it and score the test rows.
 
     Scoring with the fitted model before saving must give the same rows.

@@ -12,8 +12,16 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from offerlens.operators import models, pca, profiling, segments
+from offerlens.functions.columns import seeded_unit
+from offerlens.operators import metrics, models, pca, profiling, segments
+from offerlens.operators.encode import MedianModeImputer
+from offerlens.operators.models import success_pipeline
+from offerlens.operators.policy import GroupMeanScorer, income_band
 from offerlens.plans import learning
+from offerlens.plans.context import Build
+from offerlens.plans.datasets import customer_rows, profit_table
+from offerlens.session import work_dir
+from offerlens.sources.store import write_table
 
 
 def _long(spark, values):
@@ -186,7 +194,7 @@ def test_model_imputer_fills_only_nulls(spark):
                      None if masked else gender, age, income, gender))
     df = spark.createDataFrame(rows, "person string, member_epoch_days int, age double, income double, "
                                      "gender string, true_age double, true_income double, true_gender string")
-    filled = models.ModelImputer(trees=5, max_depth=4).fit(df).transform(df).collect()
+    filled = models.ModelImputer(trees=5, max_depth=4, least_rows=5).fit(df).transform(df).collect()
     assert len(filled) == 400
     known = [r for i, r in enumerate(filled) if int(r["person"][1:]) % 5]
     assert all(r["age"] == r["true_age"] and r["gender"] == r["true_gender"] for r in known)
@@ -220,8 +228,53 @@ def test_model_imputer_fills_people_without_a_profile_and_reloads(spark, tmp_pat
     assert filled[90][4] is None
 
 
-def test_searched_settings_are_those_of_the_success_model(spark):
-    searched, fitted = (models.success_pipeline([])[0].getStages()[-1] for _ in range(2))
-    grid = learning.success_grid(searched)
-    assert max(setting[searched.maxIter] for setting in grid) == fitted.getMaxIter() == learning.TREES
-    assert len(grid) == 16
+def test_searched_settings_include_the_models_own():
+    own = success_pipeline(["channel_web"])[0].getStages()[-1]
+    setting = {"maxDepth": own.getMaxDepth(), "subsamplingRate": own.getSubsamplingRate(),
+               "featureSubsetStrategy": own.getFeatureSubsetStrategy()}
+    assert setting in learning.success_grid() and own.getMaxIter() == learning.TREES
+
+
+def test_grid_search_keeps_the_best_settings(spark, sf0001):
+    found = learning.grid_search(spark, sf0001, rungs=(2, 4)).toPandas()
+    first, second = (found[found.trees == trees] for trees in (2, 4))
+    assert (len(first), len(second), found.best.sum()) == (12, 4, 1)
+    kept = first.sort_values("accuracy", ascending=False, kind="stable").head(4)
+    columns = ["max_depth", "subsample", "feature_subset"]
+    assert set(map(tuple, second[columns].values)) == set(map(tuple, kept[columns].values))
+    assert found[found.best == 1].accuracy.iloc[0] == found.accuracy.max()
+
+
+def test_model_imputer_is_no_worse_than_median_and_mode(spark, sf001):
+    rows = customer_rows(Build(spark, sf001)).where("split = 'train'")
+    masked = rows.na.drop(subset=["age", "income", "gender"]).where(seeded_unit(5, "person") < 0.3)
+    rest = rows.join(masked.select("person").distinct(), "person", "left_anti")
+    truth = masked.select("person", "time", "offer_id", *[F.col(c).alias(f"true_{c}") for c in ("age", "income", "gender")])
+    blank = masked.withColumns({c: F.lit(None).cast(masked.schema[c].dataType) for c in ("age", "income", "gender")})
+    median = MedianModeImputer(numericCols=["age", "income"], categoricalCols=["gender"], roundCols=["age"])
+    error = {}
+    for name, model in (("trees", models.ModelImputer().fit(rest)), ("median", median.fit(rest))):
+        off = lambda c: F.sqrt(F.avg((F.col(c) - F.col(f"true_{c}")) ** 2))
+        error[name] = model.transform(blank).join(truth, ["person", "time", "offer_id"]).agg(
+            off("age"), off("income"), F.avg((F.col("gender") != F.col("true_gender")).cast("int"))).first()
+    assert all(a <= b for a, b in zip(error["trees"], error["median"], strict=True)), error
+
+
+def test_profit_model_beats_a_constant_and_the_group_means(spark, sf001):
+    rows = write_table(profit_table(Build(spark, sf001)), work_dir(spark, "profit-rows"))
+    train, test = (rows.where(F.col("split") == side) for side in ("train", "test"))
+    model = models.ProfitModel().fit(train)
+    views = model.transform(test).select(F.col("p_view").alias("probability"), F.col("viewed").alias("label"))
+    assert metrics.roc_area(views) >= 0.52
+    means = GroupMeanScorer.fit(train).with_expected(test.withColumn("band", income_band()), "sent_offer_id")
+    trees, group = (found.agg(F.sqrt(F.avg((F.col("expected") - F.col("profit_10_days").cast("double")) ** 2))).first()[0]
+                    for found in (model.with_expected(test), means))
+    assert trees <= group
+
+
+def test_bootstrap_refits_on_other_rows(spark, sf0001):
+    row = learning.bootstrap_interval(spark, sf0001, rounds=3, trees=3).first()
+    assert row.replicates == 3 and 0 < row.lo < row.mean_rmse < row.hi
+    rows = spark.range(20_000).selectExpr("cast(id as string) as person", "0 as time", "'o' as sent_offer_id")
+    drawn = learning.resampled(rows, 0.7, 1, 2)
+    assert abs(drawn.count() - 14_000) < 500 and abs(drawn.distinct().count() - 20_000 * 0.5034) < 400
