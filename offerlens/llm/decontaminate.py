@@ -7,6 +7,7 @@ all words of a shorter item. Matches that continue each other give the longest v
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,6 +21,8 @@ from offerlens.llm.words import ALPHANUMERIC, text_groups, word_hashes
 BLOCK_BYTES = 16 << 20
 #: Bytes of text under one suffix array, unless one text is longer.
 ARRAY_BYTES = 4 << 20
+#: Occurrences that a task holds at once, unless one item alone has more.
+MATCHES = 1 << 20
 
 
 def _ahead(values: np.ndarray, ends: np.ndarray, step: int) -> np.ndarray:
@@ -95,14 +98,25 @@ class Windows:
             map(np.concatenate, zip(*parts, strict=True)) if parts else (np.zeros((0, window), np.uint64),
                                                                          *np.zeros((3, 0), np.int64)))
 
-    def found(self, words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Position and window of every occurrence in these texts."""
+    def found(self, words: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Position and window of every occurrence in these texts, for some whole items at a time: a passage that many
+        items share and many texts repeat has more occurrences than fit in memory."""
         if not len(words) or not len(self.words):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+            return
         array = suffix_array(words, firsts, self.words.shape[1])
         low, high = suffix_ranges(words, firsts, array, self.words, self.lengths)
-        window = np.repeat(np.arange(len(low)), high - low)
-        return array[np.arange(len(window)) + np.repeat(low - np.cumsum(high - low) + (high - low), high - low)], window
+        before = np.concatenate([[0], np.cumsum(high - low)])
+        ends = np.flatnonzero(np.diff(self.items, append=-1)) + 1  # one past each item's last window
+        first = 0
+        while first < len(low):
+            reach = np.searchsorted(before, before[first] + MATCHES, "right") - 1
+            last = ends[max(np.searchsorted(ends, reach, "right") - 1, np.searchsorted(ends, first, "right"))]
+            counts = (high - low)[first:last]
+            window = np.repeat(np.arange(first, last), counts)
+            if len(window):
+                step = np.arange(len(window)) - np.repeat(np.cumsum(counts) - counts, counts)
+                yield array[np.repeat(low[first:last], counts) + step], window
+            first = last
 
 
 def longest_matches(at: np.ndarray, window: np.ndarray, windows: Windows, firsts: np.ndarray) -> np.ndarray:
@@ -129,14 +143,16 @@ def _look_up(batches, windows: Windows, keep_text: bool):
         earlier_longest = batch["longest"].to_numpy()
         for row, data, offsets in text_groups(batch["text"], ARRAY_BYTES):
             words, firsts = word_hashes(data, offsets, ALPHANUMERIC)
-            at, window = windows.found(words, firsts)
             rows = len(firsts) - 1
-            change = (np.bincount(at, minlength=len(words) + 1)
-                      - np.bincount(at + windows.lengths[window], minlength=len(words) + 1))
+            change, longest = np.zeros(len(words) + 1, np.int64), earlier_longest[row:row + rows]
             items = [set(x) for x in earlier_items[row:row + rows]]
-            pairs = np.stack([np.searchsorted(firsts, at, "right") - 1, windows.items[window]], 1)
-            for text, item in np.unique(pairs, axis=0).tolist():
-                items[text].update(windows.item_ids[item])
+            for at, window in windows.found(words, firsts):
+                change += np.bincount(at, minlength=len(change))
+                change -= np.bincount(at + windows.lengths[window], minlength=len(change))
+                pairs = np.stack([np.searchsorted(firsts, at, "right") - 1, windows.items[window]], 1)
+                for text, item in np.unique(pairs, axis=0).tolist():
+                    items[text].update(windows.item_ids[item])
+                longest = np.maximum(longest, longest_matches(at, window, windows, firsts))
             for text, spans in enumerate(earlier_spans[row:row + rows]):
                 np.add.at(change, firsts[text] + np.array(spans[::2], np.int64), 1)
                 np.add.at(change, firsts[text] + np.array(spans[1::2], np.int64), -1)
@@ -148,7 +164,7 @@ def _look_up(batches, windows: Windows, keep_text: bool):
                 [batch["doc_id"].slice(row, rows),
                  batch["text"].slice(row, rows) if keep_text else pa.nulls(rows, pa.string()),
                  batch["text_key"].slice(row, rows), pa.array(np.diff(firsts)), pa.array(np.diff(total[firsts])),
-                 pa.array(np.maximum(earlier_longest[row:row + rows], longest_matches(at, window, windows, firsts))),
+                 pa.array(longest),
                  pa.array(spans, pa.list_(pa.int64())), pa.array([sorted(x) for x in items], pa.list_(pa.int64()))],
                 ["doc_id", "text", "text_key", "n_words", "n_hit", "longest", "spans", "items"])
 

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.llm.sampling import in_share
+
 #: Characters per n-gram, and hash buckets for all n-grams together.
 GRAMS = (1, 2, 3)
 BUCKETS = 1 << 14
@@ -84,8 +86,8 @@ def fit_languages(labelled: DataFrame, max_rows: int = MAX_TRAIN_ROWS) -> Langua
     if not languages:
         return LanguageModel([], np.zeros(0), np.zeros((BUCKETS, 0)))
     share = {lang: min(1.0, max(max_rows / sum(sizes.values()), max_rows / len(sizes) / n)) for lang, n in sizes.items()}
-    wanted = F.create_map(*(F.lit(x) for lang in languages for x in (lang, int(share[lang] * 1_000_000))))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < wanted[F.col("lang")])
+    wanted = F.create_map(*(F.lit(x) for lang in languages for x in (lang, share[lang])))
+    sample = labelled.where(in_share("text", wanted[F.col("lang")]))
     number = {lang: i for i, lang in enumerate(languages)}
 
     def run(batches):

@@ -82,7 +82,7 @@ class Mix:
 
     ``documents`` has a row per row of ``docs``: ``doc_id``, ``source``, ``size`` in words, ``source_size``,
     ``target`` of the source, ``key`` (its place in the shuffle), ``taken`` (words that the mix takes, repeats
-    counted). ``slots`` says in which order: ``slot``, ``number`` of the source, and the document's words ``start`` to
+    counted) and ``first_slot`` (where in the mix it first stands; null if not taken). ``slots`` says in which order: ``slot``, ``number`` of the source, and the document's words ``start`` to
     ``end`` in its source's stream.
 
     A null text has no words and is never taken; rows without a source form a source of their own. Repeated rows are
@@ -110,9 +110,11 @@ class Mix:
         self.slots = pieces.join(schedule(self.targets, block_words), ["number", "block"]).select(
             "row", "slot", "number", F.greatest("start", F.col("block") * block_words).alias("start"),
             F.least("end", (F.col("block") + 1) * block_words).alias("end"))
-        taken = self.slots.groupBy("row").agg(F.sum(F.col("end") - F.col("start")).alias("taken"))
+        taken = self.slots.groupBy("row").agg(F.sum(F.col("end") - F.col("start")).alias("taken"),
+                                               F.min("slot").alias("first_slot"))
         self.documents = placed.join(taken, "row", "left").select(
-            "doc_id", "source", "size", "source_size", "target", "key", F.coalesce("taken", F.lit(0)).alias("taken"))
+            "doc_id", "source", "size", "source_size", "target", "key", F.coalesce("taken", F.lit(0)).alias("taken"),
+            "first_slot")
 
 
 def shuffle_key() -> Column:
@@ -131,9 +133,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     counts = mix.groupBy("source", copies.alias("copies")).agg(F.max("key").alias("last_key"))
     plan = counts.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("last_key", "copies"))).alias("plan"))
     plan = stored(plan.withColumnRenamed("source", "planned_source"), "copies")
-    many = F.get(F.filter("plan", lambda p: p["last_key"] >= F.col("mix_key")), F.lit(0))["copies"]
+    many = F.get(F.filter("plan", lambda p: p["last_key"] >= F.col("key")), F.lit(0))["copies"]
     worded = F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    return (docs.where(worded).withColumn("mix_key", shuffle_key())
-            .join(plan, F.col("source").eqNullSafe(F.col("planned_source")))
-            .withColumn("copies", many).where("copies > 0")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns))
+    # Rows travel whole, so no column of theirs meets one of the plan.
+    return (docs.where(worded).select(F.struct("*").alias("row"), "source", shuffle_key().alias("key"))
+            .join(plan, F.col("source").eqNullSafe(F.col("planned_source"))).withColumn("copies", many).where("copies > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))

@@ -220,8 +220,9 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     rows = stored(rows.join(first, "group_key").withColumn("is_first", F.col("first") == place)
                   .where("copies > 1 or not is_first")
                   .select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), "is_first"), "repeats")
-    docs_keyed = docs.withColumn("found_text_key", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("found_text_key") == F.col("found_key"))
-    alone = docs_keyed.join(rows, same, "left_anti")
-    repeated = docs_keyed.join(rows.where("is_first"), same, "left_semi").dropDuplicates(["doc_id", "found_text_key"])
-    return alone.union(repeated).select(*docs.columns)
+    # Rows travel whole, so no column of theirs meets one of the groups.
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key"))
+    alone = keyed.join(rows, same, "left_anti")
+    repeated = keyed.join(rows.where("is_first"), same, "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return alone.union(repeated).select("row.*")

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.llm.sampling import in_share
 from offerlens.llm.words import SPACED, run_hashes, text_groups, word_spans
 
 #: Labelled rows to learn from; with more, a fixed share is taken.
@@ -79,8 +80,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN_RO
     labels = (labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id")
               .agg(F.min("quality").alias("quality"), F.max("quality").alias("other"))
               .where("quality = other").select("doc_id", "quality"))
-    share = max_rows / max(labels.count(), 1)
-    sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(min(share, 1) * 1_000_000))
+    sample = labels.where(in_share("doc_id", max_rows / max(labels.count(), 1)))
 
     def run(batches):
         for batch in batches:

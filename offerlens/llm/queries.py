@@ -103,9 +103,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix with target weights per source takes."""
+    """How many words of each document a mix with target weights per source takes, and where it first stands in the mix."""
     mix = mixing.Mix(_documents(spark, data_dir), weights=(3, 1, 2), total_share=1.5, most=2.0)
-    return mix.documents.select("doc_id", "size", "source_size", "target", "taken")
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "first_slot")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,9 +89,10 @@ def asked(text: Column) -> Ask:
 
 
 def cascade_order(docs: DataFrame, rules=None, sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Names of the rules by rejected texts per second, measured on ``sample_rows`` rows; ties by name."""
+    """Names of the rules by rejected texts per second, measured on about ``sample_rows`` rows; ties by name."""
     rules = rules or RULES
-    sample = stored(docs.select("text").limit(sample_rows), "rule-sample")
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = stored(docs.select("text").sample(share, seed=1), "rule-sample")
 
     def rate(name: str) -> float:
         started = perf_counter()

@@ -44,9 +44,10 @@ def sample():
     return texts, items
 
 
-@pytest.mark.parametrize("block_bytes", [16 << 20, 100])
-def test_matches_equal_brute_force(spark, rows, monkeypatch, block_bytes):
+@pytest.mark.parametrize("block_bytes, matches", [(16 << 20, 1 << 20), (100, 1 << 20), (16 << 20, 5)])
+def test_matches_equal_brute_force(spark, rows, monkeypatch, block_bytes, matches):
     monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(decontaminate, "MATCHES", matches)
     texts, items = sample()
     docs = rows(*texts, items=[1] * len(texts))
     found = find_passages(docs, spark.createDataFrame(items, "item_id long, text string"), 5).collect()
@@ -72,3 +73,10 @@ def test_removal_and_empty_tables(spark, rows):
     assert sorted(r.doc_id for r in without_contaminated(docs, items).collect()) == [2, 4, 5]
     assert without_contaminated(docs, items.limit(0)).count() == 6
     assert find_passages(docs.limit(0), items).collect() == []
+
+
+def test_one_passage_in_many_items_and_texts(spark, rows):
+    passage = " ".join(f"w{i}" for i in range(20))
+    items = spark.createDataFrame([(i, f"{passage} item {i}") for i in range(2_000)], "item_id long, text string")
+    found = find_passages(rows(*[f"{passage} text {i}" for i in range(600)]), items).collect()
+    assert {(r.n_hit, r.longest, len(r["items"])) for r in found} == {(20, 20, 2_000)}

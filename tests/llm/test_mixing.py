@@ -73,3 +73,12 @@ def test_no_rows_and_no_words(spark, rows):
     assert Mix(rows("a").limit(0)).documents.collect() == []
     assert [r.taken for r in Mix(rows(None, "")).documents.collect()] == [0, 0]
     assert mixed_documents(rows(None, "")).collect() == []
+
+
+def test_other_columns_come_through_unchanged(spark, rows):
+    names = ("copies", "copy", "plan", "key", "row", "planned_source", "col", "kept")
+    docs = rows(*[f"some words {i}" for i in range(50)], source=["a", "b"] * 25, **{n: list(range(50)) for n in names})
+    found = mixed_documents(docs)
+    assert found.columns == docs.columns
+    for r in found.collect():
+        assert {r[n] for n in names} == {r.doc_id} and r.text == f"some words {r.doc_id}"

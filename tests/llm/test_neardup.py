@@ -74,3 +74,12 @@ def test_components_of_chains_and_stars(spark):
 def test_links_count_full_sets():
     sets = [np.arange(10), np.arange(8), np.arange(2, 12), np.arange(50, 60)]
     assert neardup.set_links(sets, 80).tolist() == [[1, 1, 0, 0], [1, 1, 0, 0], [0, 0, 1, 0], [0, 0, 0, 1]]
+
+
+def test_other_columns_come_through_unchanged(spark, rows):
+    names = ("found_id", "found_key", "text_key", "is_first", "row", "group_key", "copies")
+    text = " ".join(f"w{i}" for i in range(30))
+    docs = rows(text, text, "another text", None, doc_id=[4, 3, 2, 1], **{n: [4, 3, 2, 1] for n in names})
+    left = neardup.without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id, *(r[n] for n in names)) for r in left.collect()) == [(i,) * 8 for i in (1, 2, 3)]
