@@ -10,6 +10,8 @@ EVENT_KINDS = (RECEIVED, VIEWED, COMPLETED, TRANSACTION)
 # Age written for an unknown age in the profile table.
 UNKNOWN_AGE = 118
 
+# Last hour that the event log covers.
+LOG_END = 714
 # Hours after a receipt whose spend is the profit model's target.
 FORWARD_HOURS = 240
 # Receipt hour that separates training rows from test rows, and the validation cut before it.

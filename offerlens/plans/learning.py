@@ -14,7 +14,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.config import SEED
+from offerlens.config import NO_OFFER, SEED
 from offerlens.functions.columns import seeded_unit
 from offerlens.operators import attribution, history, metrics, models, policy, splits
 from offerlens.operators import datasets as D
@@ -247,6 +247,26 @@ def campaign_plan(spark: SparkSession, data_dir: str, trees: int = TREES) -> Dat
     return policy.plan_campaign(_stored(spark, policy.score_customers(b.people, candidates, model), "campaign-scores"))
 
 
+def compare_policies(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+    """Would the trained profit model's choices have earned more on the held-back campaign than the offers really sent, than
+    group means, or than the one best offer for everybody? Every policy's pick for every test row is written."""
+    b = Build(spark, data_dir)
+    rows = _stored(spark, profit_table(b), "profit-rows")
+    train, test = (rows.filter(F.col("split") == side) for side in ("train", "test"))
+    candidates = policy.candidate_offers(b.catalogue.offers, b.catalogue.channel_columns)
+    model = policy.model_picks(test, candidates, _saved_profit_model(spark, rows, trees))
+    means = policy.choose_offer(test, candidates.where(F.col("id") != NO_OFFER), policy.GroupMeanScorer.fit(train))
+    key = ["person", "time", "sent_offer_id"]
+    picks = {"model": F.col("model"), "group_means": F.col("chosen"), "one_offer": F.lit(policy.best_sent_offer(train)),
+             "as_sent": F.col("sent_offer_id")}
+    each = F.explode(F.array(*[F.struct(F.lit(p).alias("policy"), pick.cast("string").alias("pick"))
+                               for p, pick in picks.items()]))
+    picked = (test.select(*key, "viewed", "profit_10_days").join(model, "person", "left")
+              .join(means.select(*key, "chosen"), key, "left")
+              .select(*key, "viewed", "profit_10_days", each.alias("x")).select(*key, "viewed", "profit_10_days", "x.*"))
+    return policy.compare_picks(_stored(spark, picked, "policy-picks"), list(picks))
+
+
 def resampled(rows: DataFrame, share: float, *seed: int) -> DataFrame:
     """Draw about ``share`` of the rows with replacement: each is repeated as often as a seeded Poisson draw says."""
     draw, most = seeded_unit(seed[0], *map(F.lit, seed[1:]), "person", "time", "sent_offer_id"), 8

@@ -9,7 +9,8 @@ import pytest
 
 from oracle import assert_same
 
-MODULES = ["outcomes", "features", "datasets", "reports", "modeling", "policy", "feed", "storage", "segments"]
+MODULES = ["outcomes", "features", "datasets", "reports", "modeling", "policy", "feed", "storage", "segments",
+           "effects"]
 
 
 def _cases():
