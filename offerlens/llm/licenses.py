@@ -3,7 +3,9 @@
 A template matches where a run of words, a little longer than itself, contains at least ``share`` of its words and all
 that tell its licence from others. Runs cross line breaks and comment signs, so wrapped notices count. Each template's
 words are ordered from rare to frequent in the whole corpus. A run with enough words in common must hold one of the
-first few, so only these words are looked up everywhere, and only the runs around them are compared word by word.
+first few, so only these words are looked up everywhere (prefix filter). Each run is judged at the rarest word that it shares
+with the template: all others it shares are as frequent or more, so places with too few such words around them are passed over
+(positional filter). Only the runs of bounded length around the rest are compared word by word.
 """
 
 from __future__ import annotations
@@ -86,23 +88,34 @@ class Templates:
     """Templates with their distinct words, and the rare words by which they are found."""
 
     def __init__(self, templates, counts: dict[int, int], share: float):
-        self.templates, first = [], {}
+        self.templates, self.first = [], {}
+        order = sorted({w for _, text, _ in templates for w in _hashes(text).tolist()}, key=lambda w: (counts.get(w, 0), w))
+        ranks = {word: rank for rank, word in enumerate(order, 1)}
+        self.vocabulary = np.sort(np.array(order, np.uint64))
+        self.ranks = np.array([ranks[w] for w in self.vocabulary.tolist()], np.int32)
         for number, (label, text, names) in enumerate(templates):
             words = _hashes(text).tolist()
-            rare = sorted(set(words), key=lambda w: (counts.get(w, 0), w))
+            rare = sorted(set(words), key=ranks.get)
             needed = ceil(share * len(rare))
             names = set(_hashes(names).tolist())
             self.templates.append((label, set(words), names, needed, ceil(len(words) / share)))
             for word in rare[:len(rare) - needed + 1]:
-                first.setdefault(word, []).append(number)
-        self.first = first
-        self.probes = np.sort(np.array(list(first), np.uint64))
+                self.first.setdefault(ranks[word], []).append(number)
+        self.probed = np.isin(np.arange(len(order) + 1), list(self.first))
 
-    def matches(self, text: np.ndarray, place: int):
-        """Label and share of each template that a run of words with this place in it contains well enough."""
-        for number in self.first[int(text[place])]:
+    def ranked(self, words: np.ndarray) -> np.ndarray:
+        """Each word's place in the order from rare to frequent, from 1; 0 for words of no template."""
+        at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+        return np.where(self.vocabulary[at] == words, self.ranks[at], 0)
+
+    def matches(self, text: np.ndarray, ranks: np.ndarray, place: int):
+        """Label and share of each template that a run of words around this place, its rarest, contains well enough."""
+        for number in self.first[int(ranks[place])]:
             label, words, names, needed, length = self.templates[number]
-            near = text[max(0, place - length + 1):place + length].tolist()
+            around = slice(max(0, place - length + 1), place + length)
+            if np.count_nonzero(ranks[around] >= ranks[place]) < needed:
+                continue
+            near = text[around].tolist()
             if len(words.intersection(near)) < needed:
                 continue
             runs = (words.intersection(near[i:i + length]) for i in range(max(1, len(near) - length + 1)))
@@ -144,11 +157,12 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, phrases=PHRASES, share:
                         places[i].append(place - int(firsts[i]))
                         named[i].add(label)
                         scores[i] = 1.0
-                at = np.minimum(np.searchsorted(known.probes, words), len(known.probes) - 1)
-                hits = np.flatnonzero(known.probes[at] == words)
+                ranks = known.ranked(words)
+                hits = np.flatnonzero(known.probed[ranks])
                 text = np.searchsorted(firsts, hits, "right") - 1
                 for i, place in zip(text.tolist(), hits.tolist(), strict=True):
-                    for label, part in known.matches(words[firsts[i]:firsts[i + 1]], place - int(firsts[i])):
+                    own = slice(firsts[i], firsts[i + 1])
+                    for label, part in known.matches(words[own], ranks[own], place - int(firsts[i])):
                         quoted[i].add(label)
                         scores[i] = max(scores[i], part)
                 yield pa.RecordBatch.from_arrays(

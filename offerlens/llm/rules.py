@@ -2,6 +2,8 @@
 
 On a sample, each rule's cost and share of rejected texts are measured. The rule that rejects most per second runs
 first, so most bad texts never reach the costly rules. The order changes the time alone, never the verdict.
+
+Rules take one text at a time, so repeated rows, an empty table and further columns change no verdict.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from offerlens.llm.storage import stored
 SAMPLE_ROWS = 2_000
 #: Words of a window that counts as repeated when it occurs again.
 WINDOW = 8
+#: Words of a block that should not be all the same.
+BLOCK = 50
 
 BLANKS = " \t\n\x0b\f\r"
 
@@ -60,6 +64,16 @@ def _repeated_words(text: Column) -> Column:
     return F.coalesce(_let(_let(_words(text), windows), repeated), F.lit(0)).cast("long")
 
 
+def _monotonous_words(text: Column) -> Column:
+    """Words in blocks of which at most one in five words is new."""
+    def dull(words: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(words), F.lit(BLOCK)), lambda i: F.slice(words, i, BLOCK))
+        return F.aggregate(blocks, F.lit(0), lambda n, b: n + F.when(5 * F.size(F.array_distinct(b)) <= F.size(b), F.size(b))
+                           .otherwise(0))
+
+    return _let(_words(text), lambda words: F.when(F.size(words) > 0, dull(words)).otherwise(0)).cast("long")
+
+
 #: What rules may ask about a text that isn't null.
 METRICS: dict[str, Callable[[Column], Column]] = {
     "n_words": lambda text: F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long"),
@@ -68,6 +82,8 @@ METRICS: dict[str, Callable[[Column], Column]] = {
     "n_capitals": lambda text: _count(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     "n_dup_lines": _duplicate_lines,
     "n_repeat_words": _repeated_words,
+    "n_letters": lambda text: F.regexp_count(text, F.lit(r"\p{L}")).cast("long"),
+    "n_dull_words": _monotonous_words,
 }
 
 Ask = Callable[[str], Column]
@@ -79,6 +95,8 @@ RULES: dict[str, Callable[[Ask], Column]] = {
     "symbols": lambda ask: 10 * ask("n_symbols") > 3 * ask("n_words"),
     "capitals": lambda ask: 10 * ask("n_capitals") > 6 * ask("word_chars"),
     "repeated lines": lambda ask: 3 * ask("n_dup_lines") > ask("n_words"),
+    "few letters": lambda ask: 2 * ask("n_letters") < ask("word_chars"),
+    "monotonous": lambda ask: 2 * ask("n_dull_words") > ask("n_words"),
     "repeated words": lambda ask: 100 * ask("n_repeat_words") > 30 * ask("n_words"),
 }
 
