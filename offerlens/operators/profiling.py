@@ -1,18 +1,20 @@
 """Profiles and summaries: funnels, frequencies, distinct counts, distributions, correlations and top lists.
 
 Every summary is one grouped aggregation (partial aggregation before the shuffle), or a few fixed expressions
-over a single global aggregate. Quantiles are exact (``percentile``) unless the name says approximate.
+over a single global aggregate. Quantiles are exact unless the name says approximate.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.config import RECEIVED, TRANSACTION
 from offerlens.functions.columns import money
+from offerlens.session import work_dir
+from offerlens.sources.store import write_table
 
 
 def _share(n: Column, total: Column | float, digits: int = 6) -> Column:
@@ -124,7 +126,6 @@ def null_profile(people: DataFrame, columns: tuple[str, ...] = ("id", "gender",
 
 
 def _everything():
-    from pyspark.sql import Window
     # Used only on tables of a few rows (one per number of nulls), after aggregation.
     return Window.partitionBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -173,27 +174,39 @@ def approx_distinct_counts(events: DataFrame, lg_k: int = 12) -> DataFrame:
 def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample std, min, linear-interpolated quartiles and max of each column, nulls skipped.
 
-    Quartiles are exact. Values are first counted per distinct value across the cluster, so the quantile buffer
-    holds distinct values with their counts, not rows.
+    Quartiles are exact. Values are first counted per distinct value across the cluster; ranges of them are then ranked
+    apart, each from the number of rows in the ranges before it, so no task holds all values of a column.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in columns])).alias("v")
     ).select("v.column", "v.x").filter(F.col("x").isNotNull())
     counted = long.groupBy("column", "x").agg(F.count(F.lit(1)).alias("w"))
+    ranged = write_table(counted.repartitionByRange("column", "x").withColumn("part", F.spark_partition_id()),
+                         work_dir(df.sparkSession, "value-ranges"))
     x, w = F.col("x"), F.col("w")
-    n = F.sum(w)
-    mean = F.sum(x * w) / n
-    # Sample variance from weighted sums, with the mean subtracted first for stability.
-    stats = counted.groupBy("column").agg(
-        n.cast("bigint").alias("count"), mean.alias("mean"), F.min(x).alias("min"), F.max(x).alias("max"),
-        F.percentile(x, F.lit(0.25), w).alias("p25"), F.percentile(x, F.lit(0.5), w).alias("p50"),
-        F.percentile(x, F.lit(0.75), w).alias("p75"))
-    spread = (counted.join(F.broadcast(stats.select("column", F.col("mean").alias("m"))), "column")
-              .groupBy("column").agg(F.sum(F.pow(x - F.col("m"), 2) * w).alias("ss")))
-    out = stats.join(spread, "column")
-    return out.select("column", "count", "mean",
-                      F.when(F.col("count") >= 2, F.sqrt(F.col("ss") / (F.col("count") - 1))).alias("std"),
-                      "min", "p25", "p50", "p75", "max")
+    stats = ranged.groupBy("column").agg(
+        F.sum(w).alias("count"), (F.sum(x * w) / F.sum(w)).alias("mean"), F.min(x).alias("min"), F.max(x).alias("max"))
+    before = Window.partitionBy("column").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    starts = ranged.groupBy("column", "part").agg(F.sum(w).alias("n")).select(
+        "column", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    up_to = Window.partitionBy("column", "part").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (ranged.withColumn("within", F.sum(w).over(up_to)).join(F.broadcast(starts), ["column", "part"])
+              .withColumn("rank", F.col("start") + F.col("within")).join(F.broadcast(stats), "column"))
+
+    quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    place = {name: (F.col("count") - 1) * share for name, share in quartiles.items()}
+    out = ranked.groupBy(*stats.columns).agg(
+        F.sum(F.pow(x - F.col("mean"), 2) * w).alias("squares"),  # around the mean, for stability
+        *[F.min(F.when(F.col("rank") > end(at), x)).alias(f"{name}_{end.__name__}")
+          for name, at in place.items() for end in (F.floor, F.ceil)])
+
+    def between(name: str):
+        low, high = F.col(f"{name}_floor"), F.col(f"{name}_ceil")
+        return (low + (place[name] - F.floor(place[name])) * (high - low)).alias(name)
+
+    return out.select("column", F.col("count").cast("bigint").alias("count"), "mean",
+                      F.when(F.col("count") >= 2, F.sqrt(F.col("squares") / (F.col("count") - 1))).alias("std"),
+                      "min", *[between(name) for name in quartiles], "max")
 
 
 def histogram(values: DataFrame, bins: int = 30) -> DataFrame:
@@ -260,7 +273,6 @@ def target_correlation(df: DataFrame, features: list[str], label: str = "label")
     one = df.agg(*parts)
     long = one.select(F.explode(F.array(*[F.col(f"c_{f}") for f in features])).alias("c")).select("c.*")
     long = long.withColumn("corr", F.when((F.col("n_pairs") >= 2) & ~F.isnan("corr"), F.col("corr")))
-    from pyspark.sql import Window
     # One row per feature: ranking a handful of rows.
     w = Window.orderBy(F.abs("corr").desc_nulls_last(), "feature")
     return long.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -272,7 +284,6 @@ def top_spenders(events: DataFrame, people: DataFrame, n: int = 10) -> DataFrame
              .groupBy("person").agg(F.sum(money("amount")).alias("spend"),
                                      F.count(F.lit(1)).alias("n_transactions")))
     top = spend.orderBy(F.col("spend").desc(), F.col("person").asc()).limit(n)
-    from pyspark.sql import Window
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("spend").desc(), F.col("person").asc())).cast("int"))
     # The top list has at most n rows: it is broadcast to pick out their profiles, and the two small tables meet.
