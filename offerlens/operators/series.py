@@ -61,9 +61,11 @@ def exposure_series(events: DataFrame, receipts: DataFrame, window_hours: int =
         opening = attributed.filter(F.col("viewed") == 1).select("person", "time", "offer_id")
     windows = opening.select("person", "offer_id", F.col("time").alias("t0"),
                              (F.col("time") + F.lit(window_hours)).alias("t1"))
-    active = (hours_in_intervals(windows, hours, "t0", "t1", window_hours)
-              .select("person", F.col("h").alias("hour"), F.col("offer_id").alias("level"))
-              .distinct())
+    # A window ends where the next one of the same offer starts, so no hour comes twice and only receipts are shuffled.
+    later = F.lead("t0").over(Window.partitionBy("person", "offer_id").orderBy("t0"))
+    apart = windows.distinct().withColumn("t1", F.least("t1", later - 1))
+    active = (hours_in_intervals(apart, hours, "t0", "t1", window_hours)
+              .select("person", F.col("h").alias("hour"), F.col("offer_id").alias("level")))
 
     # Gaps between the person's windows. All windows have the same length, so they end in the order they start.
     if lo is None:
