@@ -153,3 +153,15 @@ def test_history_of_five_thousand_offers(spark, point_in_time):
     features, names = history.history_features(outcomes, prepare.catalogue(offers.limit(10)), point_in_time)
     row = features.where("person = 'a' and time = 24 and offer_id = 'o1'").first()
     assert row["offer_id_o1_ratio"] == pytest.approx(0 if point_in_time else 1, abs=1e-4) and len(names) == 25
+
+
+def test_tasks_of_the_history_follow_the_receipts(spark, monkeypatch):
+    """A receipt has a count for every level, so a task takes a bounded number of receipts, however few bytes they are."""
+    monkeypatch.setattr(history, "TASK_RECEIPTS", 10)
+    cat = prepare.catalogue(spark.createDataFrame([("o1", "bogo", 5, 5, 7.0, ["web"])], "id string, offer_type string, reward int, "
+                                                  "difficulty int, duration double, channels array<string>"))
+    outcomes = spark.range(1_000).selectExpr("concat('p', id % 500) as person", "id div 500 * 24 as time", "'o1' as offer_id",
+                                             "1 as success", "0L as finish")
+    found = history.history_counts(outcomes, cat)
+    assert found.rdd.getNumPartitions() == 100
+    assert found.groupBy("time").agg(F.sum("prior_n").alias("n")).orderBy("time").collect() == [(0, 0), (24, 500 * 6)]
