@@ -114,6 +114,14 @@ def _pure(labelled, label="label"):
     return all(len(s) == 1 for s in by_truth.values()) and len(set(labels)) == len(labels)
 
 
+def test_repeated_fits_read_few_parts(spark):
+    """Hundreds of passes over small points must not start hundreds of tasks each."""
+    points = spark.range(1_000).selectExpr("id * 1.0D as x", "id % 7 * 1.0D as y").repartition(300)
+    rows = segments.fit_rows(points, ["x", "y"])
+    assert rows.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert sorted(r.features[0] for r in rows.collect()) == list(range(1_000))
+
+
 def test_kmeans_recovers_planted_groups(spark):
     df = _groups(spark, [(0, 0), (6, 0), (0, 6)])
     model = segments.fit_kmeans(df, ["x", "y"], 3)
