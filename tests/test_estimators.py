@@ -6,6 +6,7 @@ Every table here is small, made up for the test, and carries odd rows: nulls, re
 import math
 import os
 import tempfile
+import threading
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from offerlens.operators.encode import MedianModeImputer
 from offerlens.operators.models import success_pipeline
 from offerlens.operators.policy import GroupMeanScorer, income_band
 from offerlens.plans import learning
-from offerlens.plans.context import Build
+from offerlens.plans.context import Build, at_once
 from offerlens.plans.datasets import customer_rows, profit_table
 from offerlens.session import work_dir
 from offerlens.sources.store import write_table
@@ -122,6 +123,19 @@ def test_repeated_fits_read_few_parts(spark):
     assert sorted(r.features[0] for r in rows.collect()) == list(range(1_000))
 
 
+def test_fits_read_the_same_rows_however_points_are_stored(spark):
+    points = spark.range(300).select((F.col("id") % 17).cast("double").alias("x"), F.col("id").cast("double").alias("y"))
+    first, second = (segments.fit_rows(p, ["x", "y"]).rdd.glom().map(lambda part: [list(r.features) for r in part]).collect()
+                     for p in (points.coalesce(1), points.orderBy("x").repartition(7)))
+    assert first == second
+    assert len(first) == spark.sparkContext.defaultParallelism
+
+
+def test_segment_steps_run_at_the_same_time():
+    both = threading.Barrier(2)  # lets nobody pass until two steps have come
+    assert at_once(lambda: both.wait(10) >= 0, lambda: both.wait(10) >= 0) == [True, True]
+
+
 def test_kmeans_recovers_planted_groups(spark):
     df = _groups(spark, [(0, 0), (6, 0), (0, 6)])
     model = segments.fit_kmeans(df, ["x", "y"], 3)
