@@ -78,13 +78,16 @@ class LanguageModel:
                 np.where(known, 1 / np.exp(total).sum(1), 0.0))
 
 
-def fit_languages(labelled: DataFrame, max_rows: int = MAX_TRAIN_ROWS) -> LanguageModel:
-    """Learn from ``text`` and ``lang``; rows that lack either count for nothing. No rows give an empty model."""
+def fit_languages(labelled: DataFrame, max_rows: int | None = MAX_TRAIN_ROWS) -> LanguageModel:
+    """Learn from ``text`` and ``lang``; rows that lack either count for nothing. No rows give an empty model.
+
+    Without ``max_rows``, every row is learned from."""
     labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row per language
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros(0), np.zeros((BUCKETS, 0)))
+    max_rows = max_rows or sum(sizes.values())
     share = {lang: min(1.0, max(max_rows / sum(sizes.values()), max_rows / len(sizes) / n)) for lang, n in sizes.items()}
     wanted = F.create_map(*(F.lit(x) for lang in languages for x in (lang, share[lang])))
     sample = labelled.where(in_share("text", wanted[F.col("lang")]))

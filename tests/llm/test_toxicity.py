@@ -72,3 +72,18 @@ def test_odd_rows_have_scores(spark, rows):
         assert marked is not labels or found[2] >= 0.5 > found[3]
     assert docs.limit(0).select(score("text")).collect() == []
     assert np.isfinite([r[0] for r in rows("rotter " * 100_000).select(score("text")).collect()]).all()
+
+
+def test_every_labelled_text_is_learned_from(spark, monkeypatch):
+    # Made up for this test: each toxic word stands in few of very many texts, and behind a long beginning.
+    monkeypatch.setattr(toxicity, "COPY_TEXTS", 2_000)
+    words = [f"{a}{b}rotter" for a in "bcdfghjklmnpqrstvwxz" for b in "aeiou"]
+    docs = spark.range(12_000).selectExpr("id as doc_id", "concat(repeat('kind words ', if(id % 40 = 1, 2000, 5)), 'x', id) as text",
+                                          "'en' as lang", "id % 2 as toxic").repartition(4)
+    insult = F.element_at(F.array(*map(F.lit, words)), (F.col("doc_id") / 2 % len(words) + 1).cast("int"))
+    docs = docs.withColumn("text", F.when(F.col("toxic") == 1, F.concat_ws(" ", "text", insult)).otherwise(F.col("text")))
+    counts, sizes = toxicity._count_pieces(docs.withColumn("held", F.lit(False)))
+    assert sizes.tolist() == [[6_000, 6_000], [0, 0]] and counts.max() == 6_000
+    score = toxicity_score(fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic")))
+    found = docs.withColumn("right", (score("text") >= 0.5) == (F.col("toxic") == 1))
+    assert found.where("not right").count() < 12
