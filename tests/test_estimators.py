@@ -300,3 +300,19 @@ def test_bootstrap_refits_on_other_rows(spark, sf0001):
     rows = spark.range(20_000).selectExpr("cast(id as string) as person", "0 as time", "'o' as sent_offer_id")
     drawn = learning.resampled(rows, 0.7, 1, 2)
     assert abs(drawn.count() - 14_000) < 500 and abs(drawn.distinct().count() - 20_000 * 0.5034) < 400
+
+
+def test_model_imputer_fits_each_join_date_once(spark, monkeypatch):
+    rng, sizes, fit = np.random.default_rng(2), [], models.GBTRegressor.fit
+    monkeypatch.setattr(models.GBTRegressor, "fit", lambda self, rows: sizes.append(rows.count()) or fit(self, rows))
+    people = [(16_000 + int(d), float(30 + (d > 20) * 20 + rng.integers(-3, 4)), float(5e4 + d), "FM"[int(d > 20)])
+              for d in rng.integers(0, 40, 500)]
+    found = []
+    for times in (1, 10):
+        df = spark.createDataFrame(people * times, "member_epoch_days int, age double, income double, gender string")
+        model = models.ModelImputer(trees=5, max_depth=3, least_rows=20 * times).fit(df)
+        asked = spark.createDataFrame([(16_000 + d, None, None, None) for d in range(40)], df.schema)
+        found.append([tuple(r) for r in model.transform(asked).orderBy("member_epoch_days").collect()])
+    assert max(sizes) <= 2 * 40 and sizes[:2] == sizes[2:]
+    assert all(a[3] == b[3] and a[:3] == pytest.approx(b[:3]) for a, b in zip(*found, strict=True))
+    assert found[0][5][1] < 35 and found[0][35][1] > 45 and found[0][5][3] == "F"
