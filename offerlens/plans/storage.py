@@ -36,9 +36,7 @@ def stage_store(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         store.write_partitioned(staged, path, ["time"])
     back = store.read_stored(spark, path, staged)
-    extra = back.exceptAll(staged).limit(1).count()
-    missing = staged.exceptAll(back).limit(1).count()
-    if extra or missing:
+    if not store.same_rows(back, staged):
         raise AssertionError("the stored outcome table differs from the rows written")
     return back.groupBy("time").agg(F.count(F.lit(1)).cast("bigint").alias("n"),
                                     F.sum("profit_in_duration").cast("decimal(18,2)").alias("profit"))

@@ -12,6 +12,7 @@ from offerlens.functions.columns import date_features, normal_cdf, offer_id_of
 from offerlens.operators import metrics, policy, segments, splits
 from offerlens.operators.encode import (MedianModeImputer, PopulationScaler, SortedVocabularyEncoder,
                                         SortedVocabularyEncoderModel)
+from offerlens.sources import store
 from offerlens.sources.feed import parse_feed, valid_lines
 
 
@@ -262,3 +263,11 @@ def test_feed_lines_with_wrong_value_types_are_rejected(spark):
     from offerlens.sources.feed import parse_feed
     found = {r["feed_id"]: r["reason"] for r in parse_feed(lines).collect()}
     assert found == dict(enumerate(values.values()))
+
+
+def test_same_rows_counts_copies_and_nulls(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "a int, b string")
+    one = table((1, None), (1, None), (2, "x"))
+    assert store.same_rows(one, table((2, "x"), (1, None), (1, None)))
+    assert not store.same_rows(one, table((1, None), (2, "x"), (2, "x")))
+    assert not store.same_rows(one, one.limit(0)) and not store.same_rows(one.limit(0), one)
