@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerlens.functions.columns import date_features, normal_cdf, offer_id_of
-from offerlens.operators import metrics, policy, segments, splits
+from offerlens.operators import metrics, policy, prepare, segments, splits
 from offerlens.operators.encode import (MedianModeImputer, PopulationScaler, SortedVocabularyEncoder,
                                         SortedVocabularyEncoderModel)
+from offerlens.plans.context import Build
 from offerlens.sources import store
 from offerlens.sources.feed import parse_feed, valid_lines
 
@@ -265,6 +266,12 @@ def test_feed_lines_with_wrong_value_types_are_rejected(spark):
     assert found == dict(enumerate(values.values()))
 
 
+def test_event_join_holds_customers_not_events(spark, sf0001):
+    b = Build(spark, sf0001)
+    plan = prepare.enrich_events(b.tables.transcript, b.tables.profile, b.catalogue)._jdf.queryExecution().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_same_rows_counts_copies_and_nulls(spark):
     table = lambda *rows: spark.createDataFrame(rows, "a int, b string")
     one = table((1, None), (1, None), (2, "x"))
